@@ -27,6 +27,10 @@ LANDED_EXTENSIONS = (".csv", ".json")
 DOCUMENT_EXTENSIONS = (".txt", ".md", ".rst", ".html", ".htm")
 HTML_EXTENSIONS = (".html", ".htm")
 CORRUPT = "_corrupt_record"
+# Read-order position of a row. A multi-line CSV or JSON file is never split,
+# so its rows are read by one task, in file order, with consecutive ids:
+# the row's place in its file is its position minus the file's smallest.
+POSITION = "_pos"
 
 
 def _strip_scheme(root: str) -> str:
@@ -136,7 +140,8 @@ def scan_csv_with_columns(spark: SparkSession, root: str,
         short = F.col(CORRUPT).isNotNull()
         cells = [F.when(short, F.col(f"`{n}`")).otherwise(F.coalesce(F.col(f"`{n}`"), F.lit(""))).alias(n)
                  for n in names]
-        frames.append(df.select(relative_path(F.col("_metadata.file_path"), root).alias("source_file"), *cells))
+        frames.append(df.select(relative_path(F.col("_metadata.file_path"), root).alias("source_file"), *cells,
+                                F.monotonically_increasing_id().alias(POSITION)))
     columns: list[str] = []
     for header in groups:
         columns.extend(n for n in header.split("\x1f") if n not in columns)
@@ -155,6 +160,7 @@ class ScanResult:
     rows: DataFrame
     bad_files: DataFrame
     csv_columns: tuple[str, ...] = ()
+    json_columns: tuple[str, ...] = ()
 
 
 def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
@@ -184,7 +190,8 @@ def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
     # parse, and Spark refuses queries that read only the corrupt-record
     # column straight from the files.
     raw = reader.schema(full_schema).json(full).select(
-        relative_path(F.col("_metadata.file_path"), root).alias("source_file"), "*"
+        relative_path(F.col("_metadata.file_path"), root).alias("source_file"), "*",
+        F.monotonically_increasing_id().alias(POSITION)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     bad_row = F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
     bad_files = (raw.where(bad_row).select("source_file").distinct()
@@ -196,7 +203,8 @@ def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
 
 def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").cast("string").alias(f.name)
-                       if not isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                       if not isinstance(f.dataType, StringType) and f.name != POSITION
+                       else F.col(f"`{f.name}`")
                        for f in df.schema.fields])
 
 
@@ -211,7 +219,12 @@ def scan_landed(spark: SparkSession, root: str, files: DataFrame | None = None)
     csv_rows, csv_columns = scan_csv_with_columns(spark, root, files)
     js = scan_json(spark, root, files)
     rows = _as_text(csv_rows).unionByName(_as_text(js.rows), allowMissingColumns=True)
-    return ScanResult(rows, js.bad_files, csv_columns)
+    json_columns = tuple(c for c in js.rows.columns if c not in ("source_file", POSITION))
+    return ScanResult(rows, js.bad_files, csv_columns, json_columns)
+
+
+def without_position(df: DataFrame) -> DataFrame:
+    return df.drop(POSITION) if POSITION in df.columns else df
 
 
 def scan_documents(spark: SparkSession, root: str, extensions: Sequence[str] = DOCUMENT_EXTENSIONS,
