@@ -60,4 +60,4 @@ def tokens_sql(expr: str) -> str:
 
 
 def words_sql(expr: str) -> str:
-    return f"list_filter(regexp_split_to_array({expr}, '{WS_RE2}+'), w -> w <> '')"
+    return f"list_filter(regexp_split_to_array({expr}, '{WS_RE2}+'), lambda w: w <> '')"

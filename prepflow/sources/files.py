@@ -237,9 +237,9 @@ def scan_documents(spark: SparkSession, root: str, extensions: Sequence[str] = D
     kept here, so callers can count them; see :func:`readable_documents`.
     """
     listing = list_tree(spark, root, extensions)
-    texts = (spark.read.options(wholetext=True, recursiveFileLookup=True)
+    texts = (spark.read.option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*{" + ",".join(extensions) + "}")
-             .text(root)
+             .text(root, wholetext=True)
              .select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value")))
     docs = listing.join(texts, "path", "left").select(
         "path", F.when(F.col("is_dir"), F.lit(None)).otherwise(F.coalesce("value", F.lit(""))).alias("text"))
