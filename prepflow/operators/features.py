@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepflow.functions.values import number_or_zero, parse_number
@@ -72,12 +72,12 @@ def detect_task(df: DataFrame, label_col: str) -> str:
 def label_codes(df: DataFrame, label_col: str) -> DataFrame:
     """``label, code, rows``: distinct label strings coded 0..k-1 in code-point order.
 
-    The class table is small (one row per class); the per-row work is a
-    partial aggregation.
+    The per-row work is a partial aggregation; the codes are numbered over
+    the class table (one row per class) only.
     """
     counts = df.groupBy(label_text(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    return rank_within(counts, [], [F.col("label")], "code").select(
-        "label", F.col("code").cast("int").alias("code"), "rows")
+    code = F.row_number().over(Window.orderBy("label")) - 1
+    return counts.select("label", code.cast("int").alias("code"), "rows")
 
 
 def split_key(key_cols: Sequence[str], seed: int) -> Column:
@@ -91,11 +91,11 @@ def train_test_split(df: DataFrame, key_cols: Sequence[str], test_fraction: floa
 
     Rows are ordered by a seeded hash of their key (ties by the key), so the
     choice does not depend on partitioning, row order or cluster size; the
-    exact rank comes from a distributed sort (:func:`rank_within`).
+    exact rank comes from :func:`rank_within` (no single-partition window).
     """
     n = df.count()
     k = math.ceil(test_fraction * n)
-    ranked = rank_within(df.withColumn("_h", split_key(key_cols, seed)), [], ["_h", *key_cols], "_r")
+    ranked = rank_within(df.withColumn("_h", split_key(key_cols, seed)), [], "_h", key_cols, "_r")
     return ranked.withColumn(split_col, F.when(F.col("_r") < k, "test").otherwise("train")).drop("_h", "_r")
 
 
@@ -103,5 +103,5 @@ def assign_folds(df: DataFrame, label_col: str, key_cols: Sequence[str], k: int
                  fold_col: str = "fold") -> DataFrame:
     """Stratified, unshuffled folds: within each class, rows in key order get 0, 1, .., k-1, 0, ..."""
     labelled = df.withColumn("_label", label_text(label_col))
-    ranked = rank_within(labelled, ["_label"], list(key_cols), "_r")
+    ranked = rank_within(labelled, ["_label"], key_cols[0], key_cols[1:], "_r")
     return ranked.withColumn(fold_col, (F.col("_r") % k).cast("int")).drop("_label", "_r")

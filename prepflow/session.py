@@ -26,7 +26,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "prepflow") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
