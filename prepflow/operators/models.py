@@ -34,12 +34,13 @@ def forest_classifier(n_trees: int = 100, max_depth: int | None = None, min_inst
                       seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth or UNLIMITED_DEPTH,
                                   minInstancesPerNode=min_instances, seed=seed, labelCol="label_idx",
-                                  featuresCol="features", predictionCol="prediction_idx")
+                                  featuresCol="features", predictionCol="prediction_idx",
+                                  cacheNodeIds=True)
 
 
 def forest_regressor(n_trees: int = 100, seed: int = SEED) -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=n_trees, maxDepth=UNLIMITED_DEPTH, featureSubsetStrategy="all",
-                                 seed=seed, labelCol="label", featuresCol="features")
+                                 seed=seed, labelCol="label", featuresCol="features", cacheNodeIds=True)
 
 
 def gbm_classifier(stages: int = 100, depth: int = 3, rate: float = 0.1, seed: int = SEED):
@@ -54,16 +55,18 @@ def gbm_regressor(stages: int = 100, depth: int = 3, rate: float = 0.1, seed: in
                         labelCol="label", featuresCol="features")
 
 
-def classification_pipeline(features: Sequence[str], estimator, label_col: str = "label") -> Pipeline:
-    """Assemble features, index string labels (code-point order), fit, decode predictions."""
+def classification_pipeline(features: Sequence[str], estimator, label_col: str = "label",
+                            decode: bool = True) -> Pipeline:
+    """Assemble features, index string labels (code-point order), fit, decode predictions.
+
+    Without ``decode`` predictions stay class indexes (as model searches score them).
+    """
     indexer = StringIndexer(inputCol=label_col, outputCol="label_idx", stringOrderType="alphabetAsc",
                             handleInvalid="keep")
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        indexer,
-        estimator,
-        IndexToString(inputCol="prediction_idx", outputCol="prediction"),
-    ])
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), indexer, estimator]
+    if decode:
+        stages.append(IndexToString(inputCol="prediction_idx", outputCol="prediction"))
+    return Pipeline(stages=stages)
 
 
 def regression_pipeline(features: Sequence[str], estimator) -> Pipeline:

@@ -239,7 +239,7 @@ def sample_trials(n_trials: int = 20, seed: int = SEED) -> list[tuple[int, int |
 
 
 def search_forests(rows: DataFrame, names: list[str], trials: list[tuple[int, int | None, int]],
-                   folds: int = 3, parallelism: int = 4) -> tuple[DataFrame, list[float]]:
+                   folds: int = 3, parallelism: int = 2) -> tuple[DataFrame, list[float]]:
     """Mean stratified-fold accuracy of each forest setting (one fit per fold and setting).
 
     ``rows`` has ``row_key, features..., label``. Folds are stratified by
@@ -249,7 +249,7 @@ def search_forests(rows: DataFrame, names: list[str], trials: list[tuple[int, in
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     folded = feat.assign_folds(rows, "label", ["row_key"], folds).persist(StorageLevel.MEMORY_AND_DISK)
     rf = models.forest_classifier()
-    pipeline = models.classification_pipeline(names, rf)
+    pipeline = models.classification_pipeline(names, rf, decode=False)
     grid = []
     for n, d, s in trials:
         grid.append({rf.numTrees: n, rf.maxDepth: d or models.UNLIMITED_DEPTH,
@@ -339,14 +339,13 @@ def metadata_json(metadata: dict) -> str:
 VECTOR_WIDTHS = {"image": 64, "audio": 13}
 
 
-def _vector_pipeline(estimator):
+def _vector_pipeline(estimator, decode: bool = True):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import IndexToString, StringIndexer
-    return Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"),
-        estimator,
-        IndexToString(inputCol="prediction_idx", outputCol="prediction"),
-    ])
+    stages = [StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"), estimator]
+    if decode:
+        stages.append(IndexToString(inputCol="prediction_idx", outputCol="prediction"))
+    return Pipeline(stages=stages)
 
 
 def _as_vectors(df: DataFrame) -> DataFrame:
@@ -399,7 +398,7 @@ def vector_grid_search(vectors: DataFrame, output: str, kind: str = "image", n_t
             for n, d, s in trials]
     evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction_idx",
                                                   metricName="accuracy")
-    cv = CrossValidator(estimator=_vector_pipeline(rf), estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=_vector_pipeline(rf, decode=False), estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol="fold", parallelism=4, seed=SEED)
     scores = [float(x) for x in cv.fit(folded).avgMetrics]
     best = max(range(len(trials)), key=lambda i: (round(scores[i], 12), -i))
