@@ -24,8 +24,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "prepflow") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  app_name: str = "prepflow", conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings (plus ``conf``)."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
@@ -34,6 +34,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
