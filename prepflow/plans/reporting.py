@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prepflow.session import read_table
 from prepflow.sources.files import POSITION, discover_files, scan_landed, without_position
 from prepflow.sources.sinks import exists, write_csv, write_json
 
@@ -54,6 +55,16 @@ def manifest(rows: DataFrame, title: str, generated_at: dt.datetime) -> DataFram
         "record_count")
 
 
+def table_summary(spark: SparkSession, tables_dir: str, table: str, generated_at: dt.datetime,
+                  title: str = DEFAULT_TITLE) -> DataFrame:
+    """The report manifest for every row of a stored table, stamped with the caller's run time.
+
+    Only the row count is computed (a map-side partial count per file split,
+    then one tiny merge), so the cost is a metadata-light scan of the table.
+    """
+    return manifest(read_table(spark, tables_dir, table), title, generated_at)
+
+
 def pool(spark: SparkSession, input_root: str) -> tuple[DataFrame, list[str], list[str], list[str]]:
     """Pooled rows of every CSV and JSON file; empty when the folder is missing.
 
