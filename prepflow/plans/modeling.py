@@ -353,6 +353,14 @@ def _as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.col("features")))
 
 
+def fit_vector_forest(vectors: DataFrame, kind: str, width: int, n_trees: int = 100):
+    """A forest fitted on the labelled vectors of one kind and the right width; predicts class strings."""
+    of_kind = vectors.where((F.col("kind") == kind) & F.col("label").isNotNull() & (F.size("features") == width))
+    model = _vector_pipeline(models.forest_classifier(n_trees)).fit(_as_vectors(of_kind))
+    model.stages[-1].setLabels(model.stages[0].labels)
+    return model
+
+
 def classify_vectors(vectors: DataFrame, widths: dict[str, int] = VECTOR_WIDTHS, n_trees: int = 100) -> DataFrame:
     """Per kind, a forest trained on labelled vectors of the right width scores the unlabelled ones.
 
@@ -363,9 +371,7 @@ def classify_vectors(vectors: DataFrame, widths: dict[str, int] = VECTOR_WIDTHS,
     for kind, width in widths.items():
         of_kind = vectors.where(F.col("kind") == kind)
         valid = F.size("features") == width
-        train = _as_vectors(of_kind.where(valid & F.col("label").isNotNull()))
-        model = _vector_pipeline(models.forest_classifier(n_trees)).fit(train)
-        model.stages[-1].setLabels(model.stages[0].labels)
+        model = fit_vector_forest(vectors, kind, width, n_trees)
         todo = of_kind.where(F.col("label").isNull()).withColumn("valid", F.coalesce(valid, F.lit(False)))
         scored = model.transform(_as_vectors(todo.where("valid"))).select("vec_id", "prediction")
         parts.append(todo.join(scored, "vec_id", "left").select(
