@@ -27,6 +27,7 @@ LANDED_EXTENSIONS = (".csv", ".json")
 DOCUMENT_EXTENSIONS = (".txt", ".md", ".rst", ".html", ".htm")
 HTML_EXTENSIONS = (".html", ".htm")
 CORRUPT = "_corrupt_record"
+NO_FIELDS = "_no_fields"
 # Read-order position of a row. A multi-line CSV or JSON file is never split,
 # so its rows are read by one task, in file order, with consecutive ids:
 # the row's place in its file is its position minus the file's smallest.
@@ -185,7 +186,13 @@ def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
     if schema is None:
         inferred = reader.json(full).schema
         schema = StructType([f for f in inferred.fields if f.name != CORRUPT])
-    full_schema = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+    fields = list(schema.fields)
+    if not fields:
+        # No file gave a single key (all damaged, say). Spark refuses a read
+        # whose only column is the corrupt-record one, so an always-null
+        # placeholder column keeps the parse legal; it is dropped below.
+        fields = [StructField(NO_FIELDS, StringType())]
+    full_schema = StructType(fields + [StructField(CORRUPT, StringType())])
     # Persisted: both the rows and the list of bad files come from this one
     # parse, and Spark refuses queries that read only the corrupt-record
     # column straight from the files.
@@ -196,7 +203,7 @@ def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
     bad_row = F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
     bad_files = (raw.where(bad_row).select("source_file").distinct()
                  .withColumn("reason", F.lit("malformed JSON")))
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, NO_FIELDS)
     rows = good.join(bad_files.select("source_file"), "source_file", "left_anti")
     return ScanResult(rows, bad_files)
 
@@ -223,6 +230,12 @@ def scan_landed(spark: SparkSession, root: str, files: DataFrame | None = None)
     return ScanResult(rows, js.bad_files, csv_columns, json_columns)
 
 
+def in_layout(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with exactly ``columns`` in that order; a column no file had is null text."""
+    have = set(df.columns)
+    return df.select(*[F.col(f"`{c}`") if c in have else F.lit(None).cast("string").alias(c) for c in columns])
+
+
 def without_position(df: DataFrame) -> DataFrame:
     return df.drop(POSITION) if POSITION in df.columns else df
 
