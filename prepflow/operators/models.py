@@ -12,18 +12,45 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prepflow.sources.sinks import _filesystem, exists
 
 # MLlib trees cannot grow past depth 30; "unlimited depth" maps to it.
 UNLIMITED_DEPTH = 30
 SEED = 42
+# Memory each task may use for node statistics when growing a forest. Deep
+# trees have many open nodes per level; a larger budget splits more of them
+# per pass over the data (MLlib's default of 256 MB needs far more passes).
+FOREST_NODE_MEMORY_MB = 1024
+
+
+def fitting_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` persisted for an iterative fit, spread over at least one partition per core.
+
+    Forests, boosting and logistic regression make one pass over their input
+    per tree level or iteration, one task per partition. Adaptive execution
+    coalesces a small input into very few partitions, which would leave all
+    but one core idle on every pass; such an input is hash-partitioned on
+    ``keys`` (so the layout does not depend on upstream task order). A large
+    input already has more partitions than cores and is kept as it is.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if cached.rdd.getNumPartitions() >= cores:
+        return cached
+    spread = cached.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread
 
 
 class NotAModelError(ValueError):
@@ -35,12 +62,13 @@ def forest_classifier(n_trees: int = 100, max_depth: int | None = None, min_inst
     return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth or UNLIMITED_DEPTH,
                                   minInstancesPerNode=min_instances, seed=seed, labelCol="label_idx",
                                   featuresCol="features", predictionCol="prediction_idx",
-                                  cacheNodeIds=True)
+                                  cacheNodeIds=True, maxMemoryInMB=FOREST_NODE_MEMORY_MB)
 
 
 def forest_regressor(n_trees: int = 100, seed: int = SEED) -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=n_trees, maxDepth=UNLIMITED_DEPTH, featureSubsetStrategy="all",
-                                 seed=seed, labelCol="label", featuresCol="features", cacheNodeIds=True)
+                                 seed=seed, labelCol="label", featuresCol="features", cacheNodeIds=True,
+                                 maxMemoryInMB=FOREST_NODE_MEMORY_MB)
 
 
 def gbm_classifier(stages: int = 100, depth: int = 3, rate: float = 0.1, seed: int = SEED):
@@ -55,15 +83,19 @@ def gbm_regressor(stages: int = 100, depth: int = 3, rate: float = 0.1, seed: in
                         labelCol="label", featuresCol="features")
 
 
+def label_indexer(label_col: str = "label") -> StringIndexer:
+    """Class strings to codes in code-point order, with a spare code for unseen labels."""
+    return StringIndexer(inputCol=label_col, outputCol="label_idx", stringOrderType="alphabetAsc",
+                         handleInvalid="keep")
+
+
 def classification_pipeline(features: Sequence[str], estimator, label_col: str = "label",
                             decode: bool = True) -> Pipeline:
     """Assemble features, index string labels (code-point order), fit, decode predictions.
 
     Without ``decode`` predictions stay class indexes (as model searches score them).
     """
-    indexer = StringIndexer(inputCol=label_col, outputCol="label_idx", stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), indexer, estimator]
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), label_indexer(label_col), estimator]
     if decode:
         stages.append(IndexToString(inputCol="prediction_idx", outputCol="prediction"))
     return Pipeline(stages=stages)
@@ -74,10 +106,21 @@ def regression_pipeline(features: Sequence[str], estimator) -> Pipeline:
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str], estimator, label_col: str = "label") -> PipelineModel:
-    model = classification_pipeline(features, estimator, label_col).fit(train)
-    labels = model.stages[1].labels
-    model.stages[-1].setLabels(labels)
-    return model
+    """The fitted classification pipeline (assemble, index, estimator, decode).
+
+    The indexer keeps one spare code for labels it has not seen, so scoring
+    rows with a new label does not fail; its column metadata would count that
+    spare code as a class. The estimator is fitted on the codes without that
+    metadata, so it counts only the classes present in ``train``.
+    """
+    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
+    indexer = label_indexer(label_col).fit(train)
+    coded = indexer.transform(assemble.transform(train))
+    coded = coded.withColumn("label_idx", F.col("label_idx").alias("label_idx", metadata={}))
+    fitted = estimator.fit(coded)
+    labels = list(indexer.labels)
+    decode = IndexToString(inputCol="prediction_idx", outputCol="prediction", labels=labels)
+    return PipelineModel(stages=[assemble, indexer, fitted, decode])
 
 
 def class_labels(model: PipelineModel) -> list[str]:

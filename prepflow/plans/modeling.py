@@ -11,7 +11,6 @@ import json
 import random
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def numeric_rows(df: DataFrame, label_col: str = "amount_next") -> DataFrame:
 
 def split(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """The seeded train and test parts (exactly ceil(20%) test rows), persisted once."""
-    s = feat.train_test_split(df, ["row_key"], TEST_FRACTION, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    s = models.fitting_input(feat.train_test_split(df, ["row_key"], TEST_FRACTION, seed), ["row_key"])
     return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")
 
 
@@ -154,7 +153,7 @@ def gbm_regressor_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class and term, the coefficients of L2 logistic regression (C = 1) on all rows."""
-    rows = class_rows(_train_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = models.fitting_input(class_rows(_train_rows(spark, tables_dir)), ["row_key"])
     n = rows.count()
     k = rows.select("label").distinct().count()
     model = models.fit_classifier(rows, FEATURES, models.logistic(n, binary=(k == 2)))
@@ -247,7 +246,7 @@ def search_forests(rows: DataFrame, names: list[str], trials: list[tuple[int, in
     instances per node (2 -> 1, 5 -> 2), an approximation.
     """
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    folded = feat.assign_folds(rows, "label", ["row_key"], folds).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = models.fitting_input(feat.assign_folds(rows, "label", ["row_key"], folds), ["row_key"])
     rf = models.forest_classifier()
     pipeline = models.classification_pipeline(names, rf, decode=False)
     grid = []
@@ -274,7 +273,8 @@ def tune_job(spark: SparkSession, train: DataFrame, output: str, label_col: str
     table, scores = search_forests(rows, FEATURES, trials, folds)
     best = max(range(len(trials)), key=lambda i: (round(scores[i], 12), -i))
     n, d, s = trials[best]
-    model = models.fit_classifier(rows, FEATURES, models.forest_classifier(n, d, 1 if s <= 2 else 2))
+    model = models.fit_classifier(models.fitting_input(rows, ["row_key"]), FEATURES,
+                                  models.forest_classifier(n, d, 1 if s <= 2 else 2))
     top = metrics.top_trials(table, 10)
     params = F.to_json(F.struct(F.col("n_estimators"), F.col("max_depth"), F.col("min_samples_split")),
                        {"ignoreNullFields": "false"})
@@ -356,7 +356,7 @@ def _as_vectors(df: DataFrame) -> DataFrame:
 def fit_vector_forest(vectors: DataFrame, kind: str, width: int, n_trees: int = 100):
     """A forest fitted on the labelled vectors of one kind and the right width; predicts class strings."""
     of_kind = vectors.where((F.col("kind") == kind) & F.col("label").isNotNull() & (F.size("features") == width))
-    model = _vector_pipeline(models.forest_classifier(n_trees)).fit(_as_vectors(of_kind))
+    model = _vector_pipeline(models.forest_classifier(n_trees)).fit(models.fitting_input(_as_vectors(of_kind), ["vec_id"]))
     model.stages[-1].setLabels(model.stages[0].labels)
     return model
 
@@ -397,7 +397,7 @@ def vector_grid_search(vectors: DataFrame, output: str, kind: str = "image", n_t
     from pyspark.ml.tuning import CrossValidator
     width = VECTOR_WIDTHS[kind]
     rows = vectors.where((F.col("kind") == kind) & F.col("label").isNotNull() & (F.size("features") == width))
-    folded = _as_vectors(feat.assign_folds(rows, "label", ["vec_id"], folds)).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = models.fitting_input(_as_vectors(feat.assign_folds(rows, "label", ["vec_id"], folds)), ["vec_id"])
     trials = sample_trials(n_trials)
     rf = models.forest_classifier()
     grid = [{rf.numTrees: n, rf.maxDepth: d or models.UNLIMITED_DEPTH, rf.minInstancesPerNode: 1 if s <= 2 else 2}

@@ -74,7 +74,7 @@ def _binary_answers(spark: SparkSession, tables_dir: str, inputs: DataFrame) ->
     cols = modeling.FEATURES[:VECTOR_WIDTHS["binary-classification"]]
     rows = modeling.class_rows(read_table(spark, tables_dir, "train_rows"))
     train = rows.where(F.col("label").isin(*BINARY_CLASSES))
-    model = models.fit_classifier(train, cols, models.logistic(train.count()))
+    model = models.fit_classifier(train, cols, models.logistic(train.count(), binary=True))
     todo = _as_columns(_vector_inputs(inputs, "binary-classification"), len(cols))
     scored = model.transform(todo).select("request_id", "pos", F.col("prediction").alias("label"),
                                           F.array_max(vector_to_array("probability")).alias("probability"))
