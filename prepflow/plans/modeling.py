@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from prepflow.functions.values import parse_number
 from prepflow.operators import features as feat
-from prepflow.operators import metrics, models
+from prepflow.operators import logistic, metrics, models
 from prepflow.session import read_table
 
 RAW_FEATURES = ["f1", "f2", "f3", "f4", "f5", "f6"]
@@ -152,22 +152,31 @@ def gbm_regressor_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per class and term, the coefficients of L2 logistic regression (C = 1) on all rows."""
+    """Per class and term, the coefficients of L2 logistic regression (C = 1) on all rows.
+
+    Fitted by Newton's method over partition sums (a few dozen passes over
+    the rows); with too many classes for a dense Hessian, by MLlib's L-BFGS.
+    """
     rows = models.fitting_input(class_rows(_train_rows(spark, tables_dir)), ["row_key"])
-    n = rows.count()
-    k = rows.select("label").distinct().count()
-    model = models.fit_classifier(rows, FEATURES, models.logistic(n, binary=(k == 2)))
-    labels = models.class_labels(model)
-    lr = model.stages[2]
+    indexer = models.label_indexer().fit(rows)
+    labels = list(indexer.labels)
+    k = len(labels)
     out = []
-    if k == 2:
-        out += [(labels[1], "intercept", float(lr.intercept))]
-        out += [(labels[1], f, float(c)) for f, c in zip(FEATURES, lr.coefficients)]
+    if logistic.fits_newton(k, len(FEATURES)):
+        coded = indexer.transform(rows)
+        coef = logistic.fit_newton(coded, FEATURES, k, scales=logistic.feature_scales(rows, FEATURES))
+        named = [labels[1]] if k == 2 else labels
+        for label, w in zip(named, coef):
+            out.append((label, "intercept", float(w[0])))
+            out += [(label, f, float(c)) for f, c in zip(FEATURES, w[1:])]
     else:
+        model = models.fit_classifier(rows, FEATURES, models.logistic(rows.count(), binary=(k == 2)))
+        lr = model.stages[2]
         mat = lr.coefficientMatrix.toArray()
-        for i, label in enumerate(labels):
+        for i, label in enumerate(models.class_labels(model)):
             out.append((label, "intercept", float(lr.interceptVector[i])))
             out += [(label, f, float(mat[i][j])) for j, f in enumerate(FEATURES)]
+    rows.unpersist()
     return spark.createDataFrame(out, "label string, term string, coef double")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from prepflow.operators import models
+from prepflow.operators import logistic, models
 
 FEATURES = ["x1", "x2"]
 
@@ -77,6 +77,57 @@ def test_binary_logistic_matches_brute_force(spark):
     assert np.allclose(got, want, atol=1e-4)
 
 
+def test_newton_binary_logistic_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(200, 2))
+    y = (x[:, 0] - 0.5 * x[:, 1] + rng.normal(scale=0.8, size=200) > 0).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)],
+                               "x1 double, x2 double, label_idx int").repartition(4)
+    got = logistic.fit_newton(df, FEATURES, 2, scales=logistic.feature_scales(df, FEATURES))
+    assert got.shape == (1, 3)
+    assert np.allclose(got[0], _newton_logistic(x, y), atol=1e-8)
+
+
+def _multinomial_gradient(a, y, w):
+    z = a @ w.T
+    z -= z.max(axis=1, keepdims=True)
+    p = np.exp(z)
+    p /= p.sum(axis=1, keepdims=True)
+    p[np.arange(len(y)), y] -= 1.0
+    g = p.T @ a
+    g[:, 1:] += w[:, 1:]
+    return g
+
+
+def test_newton_multinomial_logistic_is_at_the_minimum(spark):
+    """Zero gradient of the penalised loss, on made-up rows with odd ones mixed in.
+
+    The odd rows: a class with a single row, a feature a million times larger
+    than the other, repeated identical rows and an all-zero row.
+    """
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(size=300), rng.normal(size=300) * 1e6])
+    y = np.argmax(np.column_stack([x[:, 0], -x[:, 0], x[:, 1] / 1e6]) + rng.normal(size=(300, 3)), axis=1)
+    x = np.vstack([x, [[5.0, 0.0]], [[0.5, 2e6]] * 3, [[0.0, 0.0]]])
+    y = np.concatenate([y, [3], [0, 0, 0], [1]])
+    df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)],
+                               "x1 double, x2 double, label_idx int").repartition(5)
+    w = logistic.fit_newton(df, FEATURES, 4, scales=logistic.feature_scales(df, FEATURES))
+    assert w.shape == (4, 3)
+    a = np.hstack([np.ones((len(x), 1)), x])
+    g = _multinomial_gradient(a, y, w)
+    # Gradient per unit of each feature's size: a feature a million times
+    # larger has a gradient a million times larger for the same misfit.
+    assert np.abs(g / np.array([1.0, 1.0, 1e6])).max() < 1e-7
+    # The penalty makes every non-intercept term sum to zero over classes.
+    assert np.allclose(w[:, 1:].sum(axis=0), 0.0, atol=1e-9)
+
+
+def test_newton_fit_is_offered_only_for_small_coefficient_counts():
+    assert logistic.fits_newton(7, 6)
+    assert not logistic.fits_newton(1000, 6)
+
+
 def test_least_squares_matches_numpy(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(100, 2))
