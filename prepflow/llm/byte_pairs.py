@@ -3,9 +3,10 @@
 Each pre-token is encoded on a contiguous array: the parts it is cut into and
 the merge rank of every adjacent pair. The array is scanned for the lowest
 rank, the boundary between that pair goes, and the two neighbouring ranks are
-looked up again, until no pair can merge. Scanning is quadratic, so words of
-more than ``SHORT_WORD`` bytes take their next pair from a heap instead; both
-ways give the same ids.
+looked up again, until no pair can merge. Words of equal length are rows of one
+numpy array, so a step handles thousands of them. Scanning is quadratic, so
+words of more than ``SHORT_WORD`` bytes take their next pair from a heap
+instead; both ways give the same ids.
 
 ``encode`` keeps ids as packed little-endian unsigned 32-bit integers, the
 form in which token files for training store them.
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 SHORT_WORD = 128
 
-# Words and pieces whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# Pieces whose ids one Python worker remembers before it drops the longer ones.
+REMEMBERED_PIECES = 400_000
+
+TEXTS_AT_ONCE = 500
 
 # The split pattern of byte-level vocabularies: English contractions, runs of
 # letters, of digits and of other signs with one leading space, white space.
@@ -81,42 +84,52 @@ def load_vocabulary(path: str) -> Vocabulary:
                       ranks, merged, special)
 
 
-class Encoder(dict):
-    """Packed ids of words and of the pieces between single spaces, computed when first asked for."""
+class Encoder:
+    """Encodes texts and remembers the packed ids of frequent pieces."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_WORDS):
-        super().__init__()
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_PIECES):
         self.vocabulary, self.remembered = vocabulary, remembered
+        self.known: dict[str, bytes] = {}
         self.words = regex.compile(PATTERN).findall
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-
-    def __missing__(self, piece: str) -> bytes:
-        words = self.words(piece)
-        if len(words) > 1:
-            packed = b"".join(map(self.__getitem__, words))
-        else:
-            parts = [self.vocabulary.byte_ids[b] for b in piece.encode("utf-8")]
-            ids = self.merge_short(parts) if len(parts) <= SHORT_WORD else self.merge_long(parts)
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= self.remembered:
-            self.clear()
-        if len(piece) <= SHORT_WORD:
-            self[piece] = packed
-        return packed
-
-    def merge_short(self, parts: list[int]) -> list[int]:
-        rank_of, merged = self.vocabulary.ranks.get, self.vocabulary.merged
-        ranks = [rank_of(a << 20 | b, _NEVER) for a, b in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < _NEVER:
-            i = ranks.index(rank)
-            parts[i] = merged[rank]
-            del parts[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rank_of(parts[i - 1] << 20 | parts[i], _NEVER)
-            if i < len(ranks):
-                ranks[i] = rank_of(parts[i] << 20 | parts[i + 1], _NEVER)
-        return parts
+        order = np.argsort(keys := np.fromiter(vocabulary.ranks, np.int64))
+        self.pairs, self.pair_ranks = keys[order], np.fromiter(vocabulary.ranks.values(), np.int64)[order]
+        self.merged = np.array(vocabulary.merged, np.int64)
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int64)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of adjacent parts."""
+        pairs = left << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NEVER)
+
+    def merge_short(self, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merge words of one length, given as rows of bytes.
+
+        Every round takes the first pair of lowest rank from each row, so all
+        rows lose one part and stay equally long. Returns ``(rows, ids)`` for
+        the words that were done after each round.
+        """
+        parts, rows, done = self.byte_ids[words], np.arange(len(words)), []
+        ranks = self.ranks_of(parts[:, :-1], parts[:, 1:])
+        while len(rows):
+            if not ranks.shape[1]:
+                return [*done, (rows, parts)]
+            best = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(rows)), best]
+            go = rank < _NEVER
+            if not go.all():
+                done.append((rows[~go], parts[~go]))
+                rows, parts, ranks, best, rank = rows[go], parts[go], ranks[go], best[go], rank[go]
+            each, length = np.arange(len(rows)), parts.shape[1]
+            parts[each, best] = self.merged[rank]
+            parts = parts[np.arange(length) != best[:, None] + 1].reshape(len(rows), length - 1)
+            ranks = ranks[np.arange(length - 1) != best[:, None]].reshape(len(rows), length - 2)
+            for of, left in ((best > 0, best - 1), (best < length - 2, best)):
+                i, j = each[of], left[of]
+                ranks[i, j] = self.ranks_of(parts[i, j], parts[i, j + 1])
+        return done
 
     def merge_long(self, parts: list[int]) -> list[int]:
         rank_of, merged, n = self.vocabulary.ranks.get, self.vocabulary.merged, len(parts)
@@ -136,26 +149,53 @@ class Encoder(dict):
                     heapq.heappush(heap, (r, a, b))
         return [p for p in parts if p >= 0]
 
-    def encode_plain(self, text: str) -> bytes:
-        """Packed ids of a text without special tokens.
-
-        A single space between other signs always starts a word, so the text
-        can be cut there and its pieces looked up whole.
+    def learn(self, words: set[str]) -> None:
+        """Encode words and remember them."""
+        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode("utf-8")
+            by_length.setdefault(len(data), []).append((word, data))
+        for length, some in by_length.items():
+            if length > SHORT_WORD:
+                for word, data in some:
+                    ids = self.merge_long([self.vocabulary.byte_ids[b] for b in data])
+                    self.known[word] = np.array(ids, "<u4").tobytes()
+                continue
+            table = np.frombuffer(b"".join(data for _, data in some), np.uint8).reshape(-1, length)
+            for rows, ids in self.merge_short(table):
+                packed, size = ids.astype("<u4").tobytes(), 4 * ids.shape[1]
+                for i, row in enumerate(rows.tolist()):
+                    self.known[some[row][0]] = packed[i * size: (i + 1) * size]
+
+    def pieces(self, text: str) -> list[str]:
+        """Cut a text without special tokens where a token always ends.
+
+        A single space between other signs starts a word, so the parts between
+        such spaces can be looked up whole; other texts are cut into words.
         """
-        if _ODD_SPACE(text):
-            return b"".join(map(self.__getitem__, self.words(text)))
+        if not text or text[0] == " " or _ODD_SPACE(text):
+            return self.words(text)
         first, *others = text.split(" ")
-        return b"".join(map(self.__getitem__, [first, *[" " + x for x in others]] if first else self.words(text)))
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; none for a null or empty one."""
-        if not text:
-            return b""
-        if self.special is None or not self.special.search(text):
-            return self.encode_plain(text)
-        known = self.vocabulary.special
-        return b"".join(struct.pack("<I", known[x]) if x in known else self.encode_plain(x) if x else b""
-                        for x in self.special.split(text))
+        return [first, *[" " + x for x in others]]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of whole texts; none for a null or empty one."""
+        special = self.vocabulary.special
+        cut = [[x for part in self.special.split(text) for x in ([part] if part in special else self.pieces(part))]
+               if self.special and text and self.special.search(text) else self.pieces(text or "") for text in texts]
+        if len(self.known) > self.remembered:  # short pieces are the frequent ones
+            short = {piece: ids for piece, ids in self.known.items() if len(piece) < 9}
+            self.known = short if len(short) < self.remembered / 2 else {}
+        new = {p: [p] if p[1:].isalpha() and p[0] == " " else self.words(p)
+               for p in set().union(*cut).difference(self.known, special)}
+        self.learn({w for words in new.values() for w in words}.difference(self.known))
+        look = self.known.__getitem__
+        for piece, words in new.items():
+            if len(words) > 1:
+                self.known[piece] = b"".join(map(look, words))
+        for token, i in special.items():
+            self.known[token] = struct.pack("<I", i)
+        return [b"".join(map(look, some)) for some in cut]
 
 
 # One encoder for each vocabulary in a Python worker, so that tasks share it.
@@ -179,7 +219,8 @@ class BytePairCodec:
         @F.pandas_udf("binary")
         def ids(texts: pd.Series) -> pd.Series:
             encoder = _ENCODERS.setdefault(id(shared.value), Encoder(shared.value))
-            return pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            return pd.Series([ids for at in range(0, len(texts), TEXTS_AT_ONCE)
+                              for ids in encoder.encode(texts[at: at + TEXTS_AT_ONCE].tolist())], dtype=object)
 
         return ids(text)
 

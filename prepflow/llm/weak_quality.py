@@ -4,18 +4,15 @@ Simple heuristics vote on each document. Nobody labels documents by hand:
 expectation-maximisation over the counts of vote patterns estimates how often
 each heuristic is right on good and on bad text, and with that the
 probability that a document with a given pattern is good. Those probabilities
-then train a linear scorer on hashed word shapes, which judges every document
+then train a linear scorer on hashed character patterns, which judges every document
 by its whole text rather than by the few thresholds.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from functools import lru_cache
 from math import exp, log
-from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -24,18 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Documents that train the scorer at most, about: the only bounded sample here.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 
-DIMENSIONS = 4_096
+DIMENSION_BITS = 11
 
 # A document is rejected if it is good with less than this probability.
 ACCEPTED = 0.5
 
-HEURISTICS = ("few_different_words", "stuttering", "shouting", "odd_word_ends", "many_signs", "bare_signs",
+HEURISTICS = ("few_different_words", "stuttering", "capitals", "odd_word_ends", "many_signs", "bare_signs",
               "few_sentences")
 
 
-_SIGNS = re.compile(r"[^\w\s]+").findall
+# Kinds of characters; other signs count as themselves.
+_SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE = range(1, 7)
+
+
+def _kind(c: str) -> int:
+    if c.isspace():
+        return _SPACE
+    if c.isalpha():
+        return _UPPER if c.isupper() else _LOWER
+    if c.isdigit():
+        return _DIGIT
+    return _STOP if c in ".!?…" else _PAUSE if c in ",;:\"')]}”’»" else 32 + ord(c)
+
+
+# Kinds of the first 65,536 characters; later ones, such as emoji, share one.
+_KINDS = np.array([_kind(chr(i)) for i in range(1 << 16)] + [7], np.uint32)
+
+
+def kinds(text: str) -> np.ndarray:
+    """The kind of every character, with a space before and after."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    return _KINDS[np.minimum(codes, 1 << 16)]
 
 
 def votes(text: str | None) -> str | None:
@@ -47,18 +65,20 @@ def votes(text: str | None) -> str | None:
     n = len(words)
     if not n:
         return None
-    ends = Counter(w[-1] for w in words)
-    odd_ends = sum(k for c, k in ends.items() if not c.isalnum() and c not in ".,;:?\"')]}…”’»")
-    signs = sum(map(len, _SIGNS(text)))
-    bare = sum(k for w, k in Counter(w for w in words if len(w) < 4).items() if not any(map(str.isalnum, w)))
+    kind = kinds(text)
+    space, sign = kind == _SPACE, kind >= _STOP
+    starts, ends = space[:-1] & ~space[1:], ~space[:-1] & space[1:]
+    upper, lower = np.count_nonzero(kind == _UPPER), np.count_nonzero(kind == _LOWER)
+    marks = kind[:-1][ends]
+    bare = np.count_nonzero(starts[:-1] & ends[1:] & sign[1:-1])
     bad = (
         n >= 10 and len(set(words)) < 0.6 * n ** 0.9,
         n >= 10 and sum(map(str.__eq__, words, words[1:])) > 0.1 * n,
-        sum(map(str.isupper, words)) > 0.3 * n,
-        odd_ends > 0.15 * n,
-        signs > 0.12 * len(text),
+        upper > 0.3 * (upper + lower),
+        np.count_nonzero(marks > _PAUSE) > 0.15 * n,
+        np.count_nonzero(sign) > 0.12 * len(text),
         bare > 0.15 * n,
-        n >= 20 and sum(ends[c] for c in ".!?…") < n / 50,
+        n >= 20 and np.count_nonzero(marks == _STOP) < n / 50,
     )
     return "".join("-" if b else "+" for b in bad)
 
@@ -93,27 +113,22 @@ def fit_accuracies(counts: dict[str, int], rounds: int = 200) -> dict[str, float
     return good
 
 
-@lru_cache(maxsize=300_000)
-def shape(word: str) -> int:
-    """Hashed shape of a word: its kinds of letters, with other signs as they are."""
-    kinds = []
-    for c in word[:40]:
-        kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
-        if not kinds or kinds[-1] != kind:
-            kinds.append(kind)
-    return 2 + crc32("".join(kinds).encode("utf-8", "replace")) % (DIMENSIONS - 2)
+def features(text: str | None) -> np.ndarray | None:
+    """Shares of hashed features; None without words.
 
-
-def features(text: str | None) -> dict[int, float]:
-    """Share of each hashed shape among the words; 0 is for words that repeat the
-    one before, 1 for words that occurred anywhere before."""
+    They are the runs of three characters by kind, and in the first two places
+    the words that repeat the one before and those that occurred anywhere before.
+    """
     words = text.split() if text else []
     if not words:
-        return {}
-    found = Counter(map(shape, words))
-    found[0] = sum(map(str.__eq__, words, words[1:]))
-    found[1] = len(words) - len(set(words))
-    return {i: k / len(words) for i, k in found.items() if k}
+        return None
+    kind = kinds(text)
+    runs = (kind[:-2] * np.uint32(0x9E3779B1) + kind[1:-1]) * np.uint32(0x85EBCA6B) + kind[2:]
+    found = np.bincount(((runs * np.uint32(0xC2B2AE35)) >> np.uint32(32 - DIMENSION_BITS)).astype(np.int32),
+                        minlength=1 << DIMENSION_BITS) / len(text)
+    found[0] = sum(map(str.__eq__, words, words[1:])) / len(words)
+    found[1] = 1 - len(set(words)) / len(words)
+    return found
 
 
 @F.pandas_udf(StringType())
@@ -123,28 +138,27 @@ def vote_pattern(texts: pd.Series) -> pd.Series:
 
 @F.udf(VectorUDT())
 def _vector(text):
-    return Vectors.sparse(DIMENSIONS, features(text))
+    found = features(text)
+    return Vectors.sparse(len(found), *(x.tolist() for x in (found.nonzero()[0], found[found.nonzero()])))
 
 
 class QualityScorer:
     """A linear scorer fitted on weak labels; ``score`` gives a column."""
 
-    def __init__(self, weights: dict[int, float], intercept: float, patterns: dict[str, float]):
+    def __init__(self, weights: np.ndarray, intercept: float, patterns: dict[str, float]):
         self.weights, self.intercept, self.patterns = weights, intercept, patterns
 
     def score(self, text: Column) -> Column:
         """Probability that a text is good; 0 for one that is null or has no words."""
         weights, intercept = self.weights, self.intercept
 
+        def one(text: str | None) -> float:
+            found = features(text)
+            return 0.0 if found is None else 1 / (1 + exp(-max(-30.0, min(30.0, intercept + float(found @ weights)))))
+
         @F.pandas_udf("double")
         def probability(texts: pd.Series) -> pd.Series:
-            def one(text):
-                found = features(text)
-                if not found:
-                    return 0.0
-                z = intercept + sum(weights.get(i, 0.0) * x for i, x in found.items())
-                return 1 / (1 + exp(-max(-30.0, min(30.0, z))))
-            return texts.map(one) if len(texts) else pd.Series([], dtype="float64")
+            return pd.Series([one(t) for t in texts], dtype="float64")
 
         return probability(text)
 
@@ -165,7 +179,7 @@ def fit_quality(documents: DataFrame, text_col: str = "text",
     patterns = fit_accuracies(counts)
     if len(counts) < 2:
         p = min(max(next(iter(patterns.values()), 0.5), 1e-6), 1 - 1e-6)
-        return QualityScorer({}, log(p / (1 - p)), patterns)
+        return QualityScorer(np.zeros(1 << DIMENSION_BITS), log(p / (1 - p)), patterns)
     part = min(1.0, training_documents / sum(counts.values()))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000) + 1).distinct()
     posterior = F.create_map(*[F.lit(x) for pair in patterns.items() for x in pair])
@@ -176,8 +190,7 @@ def fit_quality(documents: DataFrame, text_col: str = "text",
                     F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("x"))
                 .select("features", "x.*").where("weight > 0").persist())
     try:
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40).fit(labelled)
+        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25).fit(labelled)
     finally:
         labelled.unpersist()
-    return QualityScorer({i: float(w) for i, w in enumerate(model.coefficients.toArray()) if w},
-                         float(model.intercept), patterns)
+    return QualityScorer(model.coefficients.toArray(), float(model.intercept), patterns)
