@@ -18,7 +18,9 @@ import heapq
 import json
 import re
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -29,9 +31,9 @@ from pyspark.sql import functions as F
 SHORT_WORD = 128
 
 # Pieces whose ids one Python worker remembers before it drops the longer ones.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 
 # The split pattern of byte-level vocabularies: English contractions, runs of
 # letters, of digits and of other signs with one leading space, white space.
@@ -202,6 +204,18 @@ class Encoder:
 _ENCODERS: dict[int, Encoder] = {}
 
 
+def _encoded(vocabulary: Vocabulary, texts: pd.Series) -> Iterator[bytes]:
+    encoder = _ENCODERS.get(id(vocabulary)) or _ENCODERS.setdefault(id(vocabulary), Encoder(vocabulary))
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from encoder.encode(texts[at: at + TEXTS_AT_ONCE].tolist())
+
+
+def decode(vocabulary: Vocabulary, packed: bytes | None) -> str:
+    """Text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+    ids = np.frombuffer(packed or b"", "<u4").tolist()
+    return b"".join(map(vocabulary.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BytePairCodec:
     """Column functions that encode and decode with one vocabulary.
 
@@ -218,24 +232,36 @@ class BytePairCodec:
 
         @F.pandas_udf("binary")
         def ids(texts: pd.Series) -> pd.Series:
-            encoder = _ENCODERS.setdefault(id(shared.value), Encoder(shared.value))
-            return pd.Series([ids for at in range(0, len(texts), TEXTS_AT_ONCE)
-                              for ids in encoder.encode(texts[at: at + TEXTS_AT_ONCE].tolist())], dtype=object)
+            return pd.Series(list(_encoded(shared.value, texts)), dtype=object)
 
         return ids(text)
 
     def decode(self, packed: Column) -> Column:
-        """Text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
+        """Text of packed token ids."""
         shared = self.shared
 
         @F.pandas_udf("string")
         def text(ids: pd.Series) -> pd.Series:
-            token = shared.value.token_bytes.__getitem__
-            return pd.Series([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace")
-                              for x in ids], dtype=object)
+            return pd.Series([decode(shared.value, x) for x in ids], dtype=object)
 
         return text(packed)
 
+    def digests(self, text: Column) -> Column:
+        """Encode and decode a text, and keep ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+        With these a stored tokenised corpus can be checked without its texts.
+        """
+        shared = self.shared
+
+        @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def digest(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([(len(ids) // 4, sha256(ids).hexdigest(),
+                                  sha256(decode(shared.value, ids).encode()).hexdigest())
+                                 for ids in _encoded(shared.value, texts)],
+                                columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return digest(text)
+
 
 def token_count(packed: Column) -> Column:
     """Number of ids in a packed column."""

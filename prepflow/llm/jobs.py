@@ -7,25 +7,69 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm import contamination, language_id, near_duplicates, weak_quality
-from prepflow.llm.byte_pairs import BytePairCodec, token_count
+from prepflow.llm import (contamination, language_id, near_duplicates, sharding, token_counts, url_reputation,
+                          weak_quality)
+from prepflow.llm.byte_pairs import BytePairCodec
 from prepflow.session import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
+SHARDS = 40
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
-    """The vocabulary file in ``tokenizer_dir``, by default the folder ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+# Editors' decisions on hosts and folders; they go before a host's reputation.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def vocabulary_path(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``tokenizer_dir``, by default the folder ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rules and by its host's reputation.
+
+    A page's url ends in the number of the document made from it; the labels of
+    that document are the page's outcome: good if it is of quality and not toxic.
+    """
+    pages = read_table(spark, tables_dir, "pages")
+    made = pages.select(url_reputation.url_host(F.col("url")).alias("host"), F.regexp_extract(
+        url_reputation.url_path(F.col("url")), r"/(\d+)[^/]*/?$", 1).try_cast("long").alias("doc_id"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0))
+                                                            .alias("good"))
+    return url_reputation.judge_urls(pages, made.join(labels, "doc_id"), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place in it of every document, and its shard if there were one more."""
+    text = F.col("text")
+    records = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), [1.0] * SHARDS).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+    return sharding.with_slots(records, "shard", ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    scores = token_counts.load_scores(vocabulary_path(name=PIECES))
+    return read_table(spark, tables_dir, "documents").select(
+        "doc_id", token_counts.token_count(spark, F.col("text"), scores).alias("n_tokens"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     codec = BytePairCodec(spark, vocabulary_path())
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
-    return decoded.select("doc_id", token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    documents = read_table(spark, tables_dir, "documents")
+    return documents.select("doc_id", codec.digests(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
