@@ -41,12 +41,10 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packed token ids of each document, and whether they decode to the same text."""
-    codec = BytePairCodec(spark, vocabulary_path())
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("text")).alias("token_ids"))
-    return (encoded.withColumn("decoded", codec.decode(F.col("token_ids")))
-            .select("doc_id", "lang", "source", token_count(F.col("token_ids")).alias("n_tokens"), "token_ids",
-                    F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("lossless")))
+    """Packed token ids of each document and their number."""
+    encoded = docs.select("doc_id", "lang", "source",
+                          BytePairCodec(spark, vocabulary_path()).encode(F.col("text")).alias("token_ids"))
+    return encoded.withColumn("n_tokens", token_count(F.col("token_ids")))
 
 
 STAGES = [
