@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from prepflow.llm import (contamination, language_id, near_duplicates, sharding, token_counts, url_reputation,
                           weak_quality)
 from prepflow.llm.byte_pairs import BytePairCodec
+from prepflow.llm.storage import limit_batches
 from prepflow.session import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -32,6 +33,12 @@ def vocabulary_path(tokenizer_dir: str | None = None, name: str = VOCABULARY) ->
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``documents`` table, with the session set for its long texts."""
+    limit_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by rules and by its host's reputation.
 
@@ -49,7 +56,7 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place in it of every document, and its shard if there were one more."""
     text = F.col("text")
-    records = read_table(spark, tables_dir, "documents").select(
+    records = read_documents(spark, tables_dir).select(
         "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
         sharding.shard_of(F.col("doc_id"), [1.0] * SHARDS).alias("shard"),
@@ -61,20 +68,20 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     scores = token_counts.load_scores(vocabulary_path(name=PIECES))
-    return read_table(spark, tables_dir, "documents").select(
+    return read_documents(spark, tables_dir).select(
         "doc_id", token_counts.token_count(spark, F.col("text"), scores).alias("n_tokens"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     codec = BytePairCodec(spark, vocabulary_path())
-    documents = read_table(spark, tables_dir, "documents")
+    documents = read_documents(spark, tables_dir)
     return documents.select("doc_id", codec.digests(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good text, and whether it is accepted."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = read_documents(spark, tables_dir)
     scorer = weak_quality.fit_quality(documents)
     return (documents.select("doc_id", scorer.score(F.col("text")).alias("score"))
             .withColumn("accepted", F.col("score") >= weak_quality.ACCEPTED))
@@ -82,7 +89,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of the ids is held out of learning."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = read_documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     dictionaries = language_id.learn_dictionaries(documents.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"),
@@ -92,10 +99,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
-    return contamination.contaminated_documents(read_table(spark, tables_dir, "documents"),
+    return contamination.contaminated_documents(read_documents(spark, tables_dir),
                                                 read_table(spark, tables_dir, "benchmark"))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of links."""
-    return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.duplicate_classes(read_documents(spark, tables_dir))

@@ -32,7 +32,7 @@ RECALL = 0.999
 
 # Texts of one trie node that meet in one group, and rows packed into a group.
 BLOCK = 512
-GROUP_ROWS = 1_000
+GROUP_ROWS = 500
 
 _COLUMNS = 2_048
 

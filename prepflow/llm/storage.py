@@ -1,4 +1,4 @@
-"""Reliable intermediate results in the folder that the cluster shares."""
+"""Session settings for long texts, and reliable intermediate results."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from prepflow.session import new_work_dir
 
 
+# Rows that Python gets at once. A thousand documents fill a batch well, and the
+# default of ten thousand can be hundreds of MB when texts are long.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand whole texts to Python in batches of ``BATCH_ROWS`` at most."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def _ensure_shared_dir(spark: SparkSession) -> None:
     """On one machine a session may lack a checkpoint folder; it then gets a temporary one."""
     named = spark.conf.get("spark.checkpoint.dir", None) or \
