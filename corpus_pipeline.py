@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from prepflow.llm import contamination, language_id, near_duplicates, weak_quality
 from prepflow.llm.byte_pairs import BytePairCodec, token_count
 from prepflow.llm.jobs import vocabulary_path
-from prepflow.llm.storage import stored
+from prepflow.llm.storage import limit_batches, stored
 from prepflow.session import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality scorer rejects; those without words are among them."""
+    limit_batches(spark)
     scorer = weak_quality.fit_quality(docs)
     return docs.where(scorer.score(F.col("text")) >= weak_quality.ACCEPTED)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; nothing is dropped if no row names a language."""
+    limit_batches(spark)
     dictionaries = language_id.learn_dictionaries(docs)
     if not dictionaries:
         return docs
@@ -32,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
@@ -42,6 +45,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packed token ids of each document and their number."""
+    limit_batches(spark)
     encoded = docs.select("doc_id", "lang", "source",
                           BytePairCodec(spark, vocabulary_path()).encode(F.col("text")).alias("token_ids"))
     return encoded.withColumn("n_tokens", token_count(F.col("token_ids")))
