@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SHORT_WORD = 128
 
 # Pieces whose ids one Python worker remembers before it drops the longer ones.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 120_000
 
 TEXTS_AT_ONCE = 200
 
@@ -200,12 +200,14 @@ class Encoder:
         return [b"".join(map(look, some)) for some in cut]
 
 
-# One encoder for each vocabulary in a Python worker, so that tasks share it.
-_ENCODERS: dict[int, Encoder] = {}
+# The encoder that a Python worker used last, so that its tasks share it.
+_last: list[Encoder] = []
 
 
 def _encoded(vocabulary: Vocabulary, texts: pd.Series) -> Iterator[bytes]:
-    encoder = _ENCODERS.get(id(vocabulary)) or _ENCODERS.setdefault(id(vocabulary), Encoder(vocabulary))
+    if not _last or _last[0].vocabulary is not vocabulary:
+        _last[:] = [Encoder(vocabulary)]
+    encoder = _last[0]
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         yield from encoder.encode(texts[at: at + TEXTS_AT_ONCE].tolist())
 

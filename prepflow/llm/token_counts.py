@@ -23,7 +23,7 @@ SPACE = "▁"
 UNKNOWN_BYTE = -25.0
 
 # Trie nodes that one Python worker keeps before it starts afresh.
-MOST_NODES = 400_000
+MOST_NODES = 250_000
 
 TEXTS_AT_ONCE = 200
 
@@ -103,7 +103,8 @@ class PrefixTrie:
         return [sum(map(self.counts.__getitem__, some)) for some in words]
 
 
-_TRIES: dict[int, PrefixTrie] = {}
+# The trie that a Python worker used last, with its scores, so that its tasks share it.
+_last: list[tuple[dict[str, float], PrefixTrie]] = []
 
 
 def token_count(spark: SparkSession, text: Column, scores: dict[str, float]) -> Column:
@@ -112,7 +113,9 @@ def token_count(spark: SparkSession, text: Column, scores: dict[str, float]) ->
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        trie = _TRIES.get(id(shared.value)) or _TRIES.setdefault(id(shared.value), PrefixTrie(shared.value))
+        if not _last or _last[0][0] is not shared.value:
+            _last[:] = [(shared.value, PrefixTrie(shared.value))]
+        trie = _last[0][1]
         return pd.Series([n for at in range(0, len(texts), TEXTS_AT_ONCE)
                           for n in trie.count(texts[at: at + TEXTS_AT_ONCE].tolist())], dtype="int64")
 
