@@ -59,8 +59,8 @@ def collapse_ws(c) -> Column:
 
 
 def tokens(c) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+    """Maximal runs of Unicode letters and digits, each then lower-cased."""
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def clean_html(c) -> Column:

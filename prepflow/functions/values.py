@@ -49,9 +49,9 @@ _MONTH = r"(1[0-2]|0[1-9]|[1-9])"
 _DAY = r"(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
 _YEAR = r"([0-9]{4})"
 DATE_LAYOUTS = [
-    (r"^" + _MONTH + "/" + _DAY + "/" + _YEAR + r"$", (3, 1, 2)),
-    (r"^" + _DAY + "-" + _MONTH + "-" + _YEAR + r"$", (3, 2, 1)),
-    (r"^" + _YEAR + "-" + _MONTH + "-" + _DAY + r"$", (1, 2, 3)),
+    (r"^" + _MONTH + "/" + _DAY + "/" + _YEAR + r"\z", (3, 1, 2)),
+    (r"^" + _DAY + "-" + _MONTH + "-" + _YEAR + r"\z", (3, 2, 1)),
+    (r"^" + _YEAR + "-" + _MONTH + "-" + _DAY + r"\z", (1, 2, 3)),
 ]
 
 

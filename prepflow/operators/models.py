@@ -180,7 +180,7 @@ def load_model(path: str) -> SavedModel:
         model = PipelineModel.load(model_path)
     except Exception as exc:
         raise NotAModelError(f"{path} does not hold a loadable model: {exc}") from exc
-    if not callable(getattr(model, "transform", None)):
+    if not any(stage.hasParam("predictionCol") for stage in model.stages):
         raise NotAModelError(f"{path} holds an object that cannot predict")
     fs, base = _filesystem(f"{path.rstrip('/')}/metadata.json")
     metadata = {}
@@ -198,8 +198,3 @@ def model_kind(model: PipelineModel) -> str:
             return name[: -len("Model")]
     return model.__class__.__name__
 
-
-def with_features(df: DataFrame, columns: Sequence[str], names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    from prepflow.operators.features import coerce_features
-    return coerce_features(df, columns, names, keep)
-

@@ -11,13 +11,14 @@ import json
 import random
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.functions.values import parse_number
 from prepflow.operators import features as feat
 from prepflow.operators import logistic, metrics, models
+from prepflow.operators.forest_search import Setting, min_instances, score_settings
 from prepflow.session import read_table
 
 RAW_FEATURES = ["f1", "f2", "f3", "f4", "f5", "f6"]
@@ -241,37 +242,20 @@ def train_job(spark: SparkSession, train: DataFrame, output: str, *, label_col:
 GRID = [(n, d, s) for n in (50, 100, 200) for d in (None, 5, 10, 20) for s in (2, 5)]
 
 
-def sample_trials(n_trials: int = 20, seed: int = SEED) -> list[tuple[int, int | None, int]]:
+def sample_trials(n_trials: int = 20, seed: int = SEED) -> list[Setting]:
     """``n_trials`` distinct settings of the grid, drawn by a seeded sample, in draw order."""
     return random.Random(seed).sample(GRID, min(n_trials, len(GRID)))
 
 
-def search_forests(rows: DataFrame, names: list[str], trials: list[tuple[int, int | None, int]],
-                   folds: int = 3, parallelism: int = 2) -> tuple[DataFrame, list[float]]:
-    """Mean stratified-fold accuracy of each forest setting (one fit per fold and setting).
+def _best(trials: list[Setting], scores: list[float]) -> int:
+    """Number of the best trial; of equal ones the first."""
+    return max(range(len(trials)), key=lambda i: (round(scores[i], 12), -i))
 
-    ``rows`` has ``row_key, features..., label``. Folds are stratified by
-    class in key order. Min samples per split maps to MLlib's minimum
-    instances per node (2 -> 1, 5 -> 2), an approximation.
-    """
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    folded = models.fitting_input(feat.assign_folds(rows, "label", ["row_key"], folds), ["row_key"])
-    rf = models.forest_classifier()
-    pipeline = models.classification_pipeline(names, rf, decode=False)
-    grid = []
-    for n, d, s in trials:
-        grid.append({rf.numTrees: n, rf.maxDepth: d or models.UNLIMITED_DEPTH,
-                     rf.minInstancesPerNode: 1 if s <= 2 else 2})
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction_idx",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid or ParamGridBuilder().build(),
-                        evaluator=evaluator, foldCol="fold", parallelism=parallelism, seed=SEED)
-    fitted = cv.fit(folded)
-    scores = [float(x) for x in fitted.avgMetrics]
-    table = rows.sparkSession.createDataFrame(
-        [(i, n, d, s, scores[i]) for i, (n, d, s) in enumerate(trials)],
+
+def _trial_table(spark: SparkSession, trials: list[Setting], scores: list[float]) -> DataFrame:
+    return spark.createDataFrame(
+        [(i, *setting, score) for i, (setting, score) in enumerate(zip(trials, scores))],
         "trial int, n_estimators int, max_depth int, min_samples_split int, mean_score double")
-    return table, scores
 
 
 def tune_job(spark: SparkSession, train: DataFrame, output: str, label_col: str = "target",
@@ -279,12 +263,17 @@ def tune_job(spark: SparkSession, train: DataFrame, output: str, label_col: str
     """Search forest settings, keep the ten best trials, refit the best on all rows and save it."""
     rows = class_rows(train, label_col)
     trials = sample_trials(n_trials)
-    table, scores = search_forests(rows, FEATURES, trials, folds)
-    best = max(range(len(trials)), key=lambda i: (round(scores[i], 12), -i))
+    folded = feat.assign_folds(rows, "label", ["row_key"], folds)
+    indexed = models.label_indexer().fit(folded).transform(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(folded))
+    scored = models.fitting_input(indexed.select("row_key", "features", "label_idx", "fold"), ["row_key"])
+    scores = score_settings(scored, trials, folds, f"{output.rstrip('/')}/search")
+    scored.unpersist()
+    best = _best(trials, scores)
     n, d, s = trials[best]
     model = models.fit_classifier(models.fitting_input(rows, ["row_key"]), FEATURES,
-                                  models.forest_classifier(n, d, 1 if s <= 2 else 2))
-    top = metrics.top_trials(table, 10)
+                                  models.forest_classifier(n, d, min_instances(s)))
+    top = metrics.top_trials(_trial_table(spark, trials, scores), 10)
     params = F.to_json(F.struct(F.col("n_estimators"), F.col("max_depth"), F.col("min_samples_split")),
                        {"ignoreNullFields": "false"})
     top = top.select("rank", "trial", params.alias("params"), "mean_score").persist()
@@ -338,11 +327,6 @@ def predict_job(spark: SparkSession, rows: DataFrame, model_path: str, output: s
     return PredictResult(out, summary)
 
 
-def metadata_json(metadata: dict) -> str:
-    return json.dumps(metadata, sort_keys=True)
-
-
-
 # --- ready-made feature vectors -----------------------------------------------------------
 
 VECTOR_WIDTHS = {"image": 64, "audio": 13}
@@ -403,28 +387,19 @@ def vector_grid_search(vectors: DataFrame, output: str, kind: str = "image", n_t
     Returns one row per trial: ``trial, n_estimators, max_depth,
     min_samples_split, mean_score`` (mean stratified-fold accuracy).
     """
-    from pyspark.ml.tuning import CrossValidator
     width = VECTOR_WIDTHS[kind]
     rows = vectors.where((F.col("kind") == kind) & F.col("label").isNotNull() & (F.size("features") == width))
-    folded = models.fitting_input(_as_vectors(feat.assign_folds(rows, "label", ["vec_id"], folds)), ["vec_id"])
+    folded = _as_vectors(feat.assign_folds(rows, "label", ["vec_id"], folds))
+    indexed = models.fitting_input(models.label_indexer().fit(folded).transform(folded), ["vec_id"])
     trials = sample_trials(n_trials)
-    rf = models.forest_classifier()
-    grid = [{rf.numTrees: n, rf.maxDepth: d or models.UNLIMITED_DEPTH, rf.minInstancesPerNode: 1 if s <= 2 else 2}
-            for n, d, s in trials]
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction_idx",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=_vector_pipeline(rf, decode=False), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=4, seed=SEED)
-    scores = [float(x) for x in cv.fit(folded).avgMetrics]
-    best = max(range(len(trials)), key=lambda i: (round(scores[i], 12), -i))
+    scores = score_settings(indexed, trials, folds, f"{output.rstrip('/')}/search")
+    best = _best(trials, scores)
     n, d, s = trials[best]
-    refit = _vector_pipeline(models.forest_classifier(n, d, 1 if s <= 2 else 2)).fit(folded)
+    refit = _vector_pipeline(models.forest_classifier(n, d, min_instances(s))).fit(indexed.drop("label_idx"))
     models.save_model(refit, output, {"kind": kind, "best_params": {"n_estimators": n, "max_depth": d,
                                                                     "min_samples_split": s},
                                       "best_score": scores[best]})
-    return vectors.sparkSession.createDataFrame(
-        [(i, n_, d_, s_, scores[i]) for i, (n_, d_, s_) in enumerate(trials)],
-        "trial int, n_estimators int, max_depth int, min_samples_split int, mean_score double")
+    return _trial_table(vectors.sparkSession, trials, scores)
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------

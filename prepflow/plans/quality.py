@@ -80,10 +80,8 @@ def configured_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
         by_dataset.setdefault(datasets[rule.rule_id], []).append(rule)
     parts = []
     for dataset, rules in by_dataset.items():
-        checks = quality.column_checks(read_table(spark, tables_dir, dataset), ranges=rules)
-        ids = F.create_map(*[x for r in rules for x in (F.lit(f"range_{r.column}"), F.lit(r.rule_id))])
-        parts.append(checks.select(ids[F.col("name")].cast("int").alias("rule_id"),
-                                   "name", "status", "metric", "value"))
+        checks = quality.range_checks(read_table(spark, tables_dir, dataset), rules)
+        parts.append(checks.select("rule_id", "name", "status", "metric", "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -56,7 +56,7 @@ def standardize_date_sql(v: str) -> str:
 
 
 def tokens_sql(expr: str) -> str:
-    return f"regexp_extract_all(lower({expr}), '[\\p{{L}}\\p{{N}}]+')"
+    return f"list_transform(regexp_extract_all({expr}, '[\\p{{L}}\\p{{N}}]+'), lambda t: lower(t))"
 
 
 def words_sql(expr: str) -> str:

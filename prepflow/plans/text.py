@@ -48,7 +48,7 @@ def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, max_ite
     """
     prepared = train.select("*", tokens(F.col(text_col)).alias("_tokens"))
     n = prepared.count()
-    counts = CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=1 << 24, minDF=1.0).fit(prepared)
+    counts = CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=(1 << 31) - 1, minDF=1.0).fit(prepared)
     tf = counts.transform(prepared)
     idf = IDF(inputCol="_tf", outputCol="_unused").fit(tf).idf.toArray()
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf + 1.0), inputCol="_tf", outputCol="_tfidf")
@@ -116,7 +116,7 @@ def filled_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent successor of the word before ``[MASK]``, with its share."""
     reqs = _requests(spark, tables_dir, "fill-mask").where(F.col("text").contains("[MASK]"))
     before = F.substring_index(F.col("text"), "[MASK]", 1)
-    prev = reqs.select("request_id", F.element_at(tokens(before), -1).alias("word"))
+    prev = reqs.select("request_id", F.try_element_at(tokens(before), F.lit(-1)).alias("word"))
     succ = _review_successors(spark, tables_dir)
     out = prev.join(succ, "word", "left")
     return out.select("request_id", F.col("next").alias("token"),
@@ -178,7 +178,7 @@ def request_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------------
 
-_TOK = r"regexp_extract_all(lower({x}), '[\p{{L}}\p{{N}}]+')"
+_TOK = r"list_transform(regexp_extract_all({x}, '[\p{{L}}\p{{N}}]+'), lambda t: lower(t))"
 
 
 def _tok(x: str) -> str:

@@ -62,16 +62,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
-
-    Used between the steps of iterative jobs so that a lost executor does not
-    force a recomputation of the whole history.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -48,32 +48,27 @@ def _run(query_builder, checkpoint: str):
 
 # --- daily report counts -------------------------------------------------------------------------
 
-def daily_counts(stream: DataFrame, ts_col: str, late_tolerance: str = "30 days") -> DataFrame:
-    """Rows per UTC day of ``ts_col``, kept up to date as rows arrive.
-
-    Tumbling one-day event-time windows under a watermark: rows up to
-    ``late_tolerance`` behind the latest event time still count in their own
-    day; older windows are dropped from state. Days are UTC days whatever
-    the session time zone.
-    """
-    counts = (stream.withWatermark(ts_col, late_tolerance)
-              .groupBy(F.window(ts_col, "1 day")).agg(F.count(F.lit(1)).alias("record_count")))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
-    return counts.select(day.alias("day"), F.col("record_count").cast("long"))
+def daily_counts(rows: DataFrame, ts_col: str) -> DataFrame:
+    """Rows per UTC day of ``ts_col``, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / 86400).cast("int"))
+    return rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("record_count"))
 
 
 def run_daily_counts(spark: SparkSession, source: str, schema: str, ts_col: str, checkpoint: str, output: str,
-                     max_files_per_trigger: int = 1, late_tolerance: str = "30 days") -> None:
-    """Count Parquet files arriving under ``source`` into ``output`` (update mode)."""
+                     max_files_per_trigger: int = 1) -> None:
+    """Count Parquet files arriving under ``source``: each micro-batch writes its own days' counts.
+
+    Nothing is kept in state, so a row counts in its own day however late it comes.
+    """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    counts = daily_counts(stream, ts_col, late_tolerance)
-    builder = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, batch_id, output))
-    _run(builder, checkpoint)
+    _run(stream.writeStream.foreachBatch(
+        lambda df, batch_id: write_batch(daily_counts(df, ts_col), batch_id, output)), checkpoint)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_rows(read_batches(spark, output, "day date, record_count long"), ["day"])
+    """Rows per day so far, summed over the micro-batches."""
+    return read_batches(spark, output, "day date, record_count long").groupBy("day").agg(
+        F.sum("record_count").alias("record_count"))
 
 
 # --- chat histories ----------------------------------------------------------------------------------
