@@ -43,14 +43,22 @@ def digest(body: Column) -> Column:
 
 
 def _threads(links: DataFrame) -> DataFrame:
-    """Add ``thread``, the message at the top of each reply chain, by doubling the steps up."""
-    links = stored(links.withColumn("thread", F.col("parent")), "threads")
+    """Add ``thread``, the message at the top of each reply chain, by doubling the steps up.
+
+    Replies that have reached the top leave the search.
+    """
+    climbing = stored(links.withColumn("thread", F.col("parent")), "threads")
+    done = climbing.limit(0)
     while True:
-        above = links.select("conversation", F.col("message").alias("thread"), F.col("thread").alias("above"))
-        higher = stored(links.join(above, ["conversation", "thread"], "left"), "threads")
-        if higher.where("above is not null").isEmpty():
-            return links
-        links = higher.select("conversation", "message", "parent", F.coalesce("above", "thread").alias("thread"))
+        above = done.union(climbing).select("conversation", F.col("message").alias("thread"),
+                                            F.col("thread").alias("above"))
+        higher = stored(climbing.join(above, ["conversation", "thread"], "left").select(
+            "conversation", "message", "parent", "thread", "above"), "threads")
+        done = done.union(higher.where("above is null").drop("above"))
+        climbing = higher.where("above is not null").select("conversation", "message", "parent",
+                                                            F.col("above").alias("thread"))
+        if climbing.isEmpty():
+            return done
 
 
 def link_replies(messages: DataFrame, conversation_col: str, order_col: str, text_col: str = "text",
