@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.session import read_table
-from prepflow.sources.files import POSITION, discover_files, scan_landed, without_position
+from prepflow.sources.files import POSITION, scan_landed
 from prepflow.sources.sinks import exists, write_csv, write_json
 
 REPORT_SOURCE = "scheduled"
@@ -37,6 +37,7 @@ class Report:
     columns: list[str]     # data columns, CSV columns first then JSON-only ones
     csv_columns: list[str]  # keys of CSV rows (their header)
     json_columns: list[str]  # keys of JSON rows
+    first_columns: list[str]  # keys of the first row, which HTML tables show
     manifest: DataFrame
     folder: str
 
@@ -65,27 +66,24 @@ def table_summary(spark: SparkSession, tables_dir: str, table: str, generated_at
     return manifest(read_table(spark, tables_dir, table), title, generated_at)
 
 
-def pool(spark: SparkSession, input_root: str) -> tuple[DataFrame, list[str], list[str], list[str]]:
+def pool(spark: SparkSession, input_root: str) -> tuple[DataFrame, list[str], list[str], list[str], list[str]]:
     """Pooled rows of every CSV and JSON file; empty when the folder is missing.
 
     Columns come in CSV header order, then keys only JSON files have.
     """
     if not exists(input_root):
-        return spark.createDataFrame([], f"source_file string, {POSITION} long"), [], [], []
-    files = discover_files(spark, input_root)
-    scan = scan_landed(spark, input_root, files)
-    data = [c for c in scan.rows.columns if c not in ("source_file", POSITION)]
-    csv_cols = list(scan.csv_columns)
-    ordered = csv_cols + [c for c in data if c not in csv_cols]
-    json_cols = [c for c in ordered if c in scan.json_columns]
-    return scan.rows.select("source_file", *ordered, POSITION), ordered, csv_cols, json_cols
+        return spark.createDataFrame([], f"source_file string, {POSITION} long"), [], [], [], []
+    scan = scan_landed(spark, input_root)
+    columns = [c for c in scan.rows.columns if c not in ("source_file", POSITION)]
+    return scan.rows, columns, list(scan.csv_columns), [c for c in columns if c in scan.json_columns], \
+        list(scan.first_columns)
 
 
 def build_report(spark: SparkSession, input_root: str, title: str = DEFAULT_TITLE,
                  generated_at: dt.datetime | None = None) -> Report:
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc)
-    rows, columns, csv_cols, json_cols = pool(spark, input_root)
-    return Report(rows, columns, csv_cols, json_cols, manifest(rows, title, generated_at),
+    rows, columns, csv_cols, json_cols, first = pool(spark, input_root)
+    return Report(rows, columns, csv_cols, json_cols, first, manifest(rows, title, generated_at),
                   report_folder(generated_at))
 
 
@@ -129,7 +127,7 @@ def _shown(col: str, csv_row) -> F.Column:
 def html_rows(report: Report) -> DataFrame:
     """``seq, html``: one ``<tr>`` per record over the first row's keys, values unescaped."""
     seq = with_sequence(report.rows)
-    shown = report.csv_columns or [c for c in report.columns if c != "referral"]
+    shown = report.first_columns
     csv_row = _is_csv()
     cells = [F.concat(F.lit("<td>"), _shown(c, csv_row), F.lit("</td>")) for c in shown]
     html = F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
@@ -139,7 +137,7 @@ def html_rows(report: Report) -> DataFrame:
 def render_html(report: Report, generated_at: dt.datetime) -> DataFrame:
     """The whole page as lines: title, time, count, header, the rows (or No data)."""
     rows = html_rows(report)
-    shown = report.csv_columns or [c for c in report.columns if c != "referral"]
+    shown = report.first_columns
     head = "".join(f"<th>{c}</th>" for c in shown)
     top = report.manifest.select(F.inline(F.array(
         F.struct(F.lit(0).cast("long").alias("seq"), F.concat(
@@ -185,4 +183,4 @@ def preview_lines(report: Report, n: int = PREVIEW_ROWS, width: int = PREVIEW_WI
 
 
 __all__ = ["build_report", "write_report", "html_rows", "render_html", "write_html", "preview_lines",
-           "manifest", "report_folder", "with_sequence", "without_position"]
+           "manifest", "report_folder", "with_sequence"]

@@ -1,38 +1,45 @@
 """Reading landed files: discovery, CSV, whole-file JSON, tolerant scans, documents.
 
 Every reader returns a DataFrame with ``source_file``, the file's path
-relative to the landing root. Scans are Spark's own readers, so they are
-parallel across files; ``multiLine`` CSV/JSON and whole-text reads cannot
-split a single file, which is why landing zones should keep files moderate
-in size (or land JSON Lines / Parquet instead).
+relative to the landing root. Listing, opening and parsing all happen in
+tasks, spread by path; the driver learns only the column names. A quoted CSV
+cell may hold line breaks and a JSON array is one value, so one file is read
+by one task, which is why landing zones should keep files moderate in size
+(or land JSON Lines / Parquet instead).
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from prepflow.functions.text import clean_html, has_extension, is_blank
 
 LANDED_EXTENSIONS = (".csv", ".json")
 DOCUMENT_EXTENSIONS = (".txt", ".md", ".rst", ".html", ".htm")
 HTML_EXTENSIONS = (".html", ".htm")
-CORRUPT = "_corrupt_record"
-NO_FIELDS = "_no_fields"
-# Read-order position of a row. A multi-line CSV or JSON file is never split,
-# so its rows are read by one task, in file order, with consecutive ids:
-# the row's place in its file is its position minus the file's smallest.
+# A row's place in its file, from 0.
 POSITION = "_pos"
 
+# Folder levels that are spread over tasks before each task lists all below its own.
+SPREAD_LEVELS = 2
+
+# Rows and characters that a reading task hands on at once.
+BATCH_ROWS = 5_000
+BATCH_CHARS = 16_000_000
+
 
 def _strip_scheme(root: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).lstrip("/").rstrip("/")
@@ -51,8 +58,11 @@ def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), re.sub(r"^file:", "", root)
 
 
-_LISTING_SCHEMA = StructType([StructField("path", StringType()), StructField("is_dir", BooleanType()),
-                              StructField("size", LongType())])
+def read_file(path: str) -> bytes:
+    """Content of one small file, such as a rules file, on any file system."""
+    fs, local = _filesystem(path)
+    with fs.open_input_stream(local) as stream:
+        return stream.read()
 
 
 def list_tree(spark: SparkSession, root: str, extensions: Sequence[str] | None = None) -> DataFrame:
@@ -61,22 +71,35 @@ def list_tree(spark: SparkSession, root: str, extensions: Sequence[str] | None =
     ``path`` is relative to ``root``. With ``extensions`` only entries whose
     name ends in one of them (exact case) are kept; a directory with such a
     name is kept too, since a job that expects a file there cannot read it.
-    Zero-byte files are listed (Spark's scans skip them). Listing is file
-    system metadata, as a scan's own file index is.
+    Empty files and names that start with ``_`` or ``.`` are listed as well.
+    A missing folder has no entries.
     """
-    fs, base = _filesystem(root)
-    info = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    prefix = base.rstrip("/") + "/"
-    rows = []
-    for entry in info:
-        rel = entry.path[len(prefix):] if entry.path.startswith(prefix) else entry.path
-        if extensions is not None and not rel.endswith(tuple(extensions)):
-            continue
-        if rel.rsplit("/", 1)[-1].startswith((".", "_")):
-            continue
-        is_dir = entry.type == pafs.FileType.Directory
-        rows.append((rel, is_dir, None if is_dir else entry.size))
-    return spark.createDataFrame(rows, _LISTING_SCHEMA)
+    def listed(recursive: bool):
+        def entries(batches):
+            fs, base = _filesystem(root)
+            base = base.rstrip("/")
+            for batch in batches:
+                for row in batch.to_pylist():
+                    found = [row]
+                    if row["open"]:
+                        under = f"{base}/{row['path']}".rstrip("/")
+                        found = [{"path": e.path[e.path.index(base) + len(base) + 1:],
+                                  "is_dir": e.type == pafs.FileType.Directory, "size": e.size,
+                                  "open": e.type == pafs.FileType.Directory and not recursive}
+                                 for e in fs.get_file_info(pafs.FileSelector(under, recursive=recursive,
+                                                                             allow_not_found=True))]
+                        if row["path"]:
+                            found.append({**row, "open": False})
+                    yield pa.RecordBatch.from_pylist(found, schema=batch.schema)
+        return entries
+
+    schema = "path string, is_dir boolean, size long, open boolean"
+    tree = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_dir"),
+                                                  F.lit(None).cast("long").alias("size"), F.lit(True).alias("open"))
+    for _ in range(SPREAD_LEVELS):
+        tree = tree.mapInArrow(listed(False), schema).repartition(spark.sparkContext.defaultParallelism, "path")
+    tree = tree.mapInArrow(listed(True), schema).drop("open")
+    return tree if extensions is None else tree.where(has_extension("path", extensions))
 
 
 def discover_files(spark: SparkSession, root: str, extensions: Sequence[str] = LANDED_EXTENSIONS) -> DataFrame:
@@ -85,149 +108,173 @@ def discover_files(spark: SparkSession, root: str, extensions: Sequence[str] = L
     return listing.select("path", F.regexp_extract("path", r"\.([^./]+)$", 1).alias("ext"))
 
 
-def _read_header(path: str) -> str:
-    fs, local = _filesystem(path)
-    with fs.open_input_stream(local) as stream:
-        head = stream.read(1 << 20).decode("utf-8", errors="replace")
-    reader = csv.reader(io.StringIO(head))
+def _spread(files: DataFrame) -> DataFrame:
+    """Paths dealt to as many tasks as the session shuffles to."""
+    return files.select("path").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+_END = "\x1eend of file"
+
+
+def _csv_records(stream) -> Iterator[list[str]]:
+    """Records of a CSV file; ``csv.Error`` if its last quoted cell never closes."""
+    def lines():
+        yield from io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+        yield _END
+
+    csv.field_size_limit(2 ** 31 - 1)
+    record = None
+    for record in csv.reader(lines()):
+        if record and record != [_END]:
+            yield record
+    if record != [_END]:
+        raise csv.Error("a quoted cell does not end")
+
+
+def _json_text(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, (dict, list, bool)):
+        return json.dumps(value, ensure_ascii=False, default=float)
+    return str(value)
+
+
+def _parse(fs: pafs.FileSystem, full: str) -> Iterator[dict[str, str | None] | None]:
+    """Records of one file by column name, after what is known before the first: a
+    CSV file's columns without values, None for JSON. Raises before that if the file is bad."""
+    if full.endswith(".csv"):
+        with fs.open_input_stream(full) as stream:
+            for _ in _csv_records(stream):
+                pass
+        with fs.open_input_stream(full) as stream:
+            records = _csv_records(stream)
+            header = next(records, [])
+            yield dict.fromkeys(header)
+            for record in records:
+                yield dict(zip(header, record + [None] * (len(header) - len(record))))
+        return
+    with fs.open_input_stream(full) as stream:
+        value = json.loads(stream.read().decode("utf-8-sig"), parse_float=Decimal, parse_constant=str)
+    yield None
+    for record in value if isinstance(value, list) else [value]:
+        if isinstance(record, dict):
+            yield {k: _json_text(v) for k, v in record.items()}
+
+
+_PARSED = pa.schema([("source_file", pa.string()), (POSITION, pa.int64()),
+                     ("cells", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
+
+
+def _parsed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    def made(clean):
+        cells = [None if r[2] is None else [(clean(k), clean(v)) for k, v in r[2].items()] for r in rows]
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
+                                           pa.array([r[1] for r in rows], pa.int64()),
+                                           pa.array(cells, _PARSED.field("cells").type),
+                                           pa.array([r[3] for r in rows], pa.string())], schema=_PARSED)
     try:
-        return "\x1f".join(next(reader))
-    except StopIteration:
-        return ""
+        return made(lambda text: text)
+    except UnicodeEncodeError:  # half of a surrogate pair, which JSON can spell out
+        return made(lambda text: text and text.encode("utf-8", "replace").decode())
 
 
-def csv_headers(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """``path, header`` for each CSV file, read on the executors (first record only)."""
-    base = root.rstrip("/")
+def parse_files(root: str, files: DataFrame) -> DataFrame:
+    """Records of landed files: ``source_file``, ``_pos``, ``cells`` by column name, ``problem``.
 
-    def read_headers(batches):
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["header"] = [_read_header(f"{base}/{p}") for p in pdf["path"]]
-            yield pdf[["path", "header"]]
+    Each file also has one row at position -1. Its ``problem`` says why a bad
+    file has no records; its ``cells`` name a CSV file's columns.
+    """
+    def parsed(batches):
+        fs, base = _filesystem(root)
+        rows, chars = [], 0
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                try:
+                    for place, cells in enumerate(_parse(fs, f"{base.rstrip('/')}/{path}"), -1):
+                        rows.append((path, place, cells, None))
+                        chars += sum(len(v) for v in cells.values() if v) if cells else 0
+                        if len(rows) >= BATCH_ROWS or chars >= BATCH_CHARS:
+                            yield _parsed_batch(rows)
+                            rows, chars = [], 0
+                except (OSError, ValueError, RecursionError, csv.Error) as error:
+                    rows.append((path, -1, None, f"{type(error).__name__}: {error}"[:500]))
+        if rows:
+            yield _parsed_batch(rows)
+
+    return _spread(files).mapInArrow(
+        parsed, f"source_file string, {POSITION} long, cells map<string,string>, problem string")
 
-    return files.select("path").mapInPandas(read_headers, "path string, header string")
 
+@dataclass
+class ScanResult:
+    """Rows of the readable files, all files, and the columns in first-seen order."""
 
-def scan_csv(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
-    return scan_csv_with_columns(spark, root, files)[0]
+    rows: DataFrame                    # source_file, the columns, _pos
+    files: DataFrame                   # path, ext, problem (null for a good file)
+    csv_columns: tuple[str, ...] = ()
+    json_columns: tuple[str, ...] = ()
+    first_columns: tuple[str, ...] = ()  # those of the first row; CSV files come first
+    kept: DataFrame | None = None
 
+    @property
+    def bad_files(self) -> DataFrame:
+        return self.files.where("problem is not null").select(F.col("path").alias("source_file"),
+                                                              F.col("problem").alias("reason"))
 
-def scan_csv_with_columns(spark: SparkSession, root: str,
-                          files: DataFrame | None = None) -> tuple[DataFrame, tuple[str, ...]]:
-    """All-text rows of the CSV files under ``root``, with ``source_file``.
+    def release(self) -> None:
+        """Free the stored records; later use reads the files again."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
-    Files are grouped by their header line and each group is read by name
-    (one scan per distinct header), so files with the same columns in another
-    order are not mixed up. Quoted commas, quotes and line breaks stay inside
-    cells; nothing is inferred. An empty cell reads as ``""``; a row shorter
-    than its header gets null for the missing cells.
-    """
-    if files is None:
-        files = discover_files(spark, root, (".csv",))
-    headers = csv_headers(spark, root, files.where(F.col("ext") == "csv"))
-    groups: dict[str, list[str]] = {}
-    for row in headers.where(F.col("header") != "").collect():
-        groups.setdefault(row["header"], []).append(row["path"])
-    base = root.rstrip("/")
-    frames = []
-    for header, paths in groups.items():
-        names = header.split("\x1f")
-        schema = StructType([StructField(n, StringType()) for n in names] + [StructField(CORRUPT, StringType())])
-        df = (spark.read.schema(schema)
-              .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE",
-                       columnNameOfCorruptRecord=CORRUPT, encoding="UTF-8")
-              .csv([f"{base}/{p}" for p in paths]))
-        short = F.col(CORRUPT).isNotNull()
-        cells = [F.when(short, F.col(f"`{n}`")).otherwise(F.coalesce(F.col(f"`{n}`"), F.lit(""))).alias(n)
-                 for n in names]
-        frames.append(df.select(relative_path(F.col("_metadata.file_path"), root).alias("source_file"), *cells,
-                                F.monotonically_increasing_id().alias(POSITION)))
-    columns: list[str] = []
-    for header in groups:
-        columns.extend(n for n in header.split("\x1f") if n not in columns)
-    if not frames:
-        return spark.createDataFrame([], "source_file string"), ()
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out, tuple(columns)
 
+def is_csv(path: str = "source_file") -> Column:
+    return F.col(path).endswith(".csv")
 
-@dataclass
-class ScanResult:
-    """Rows of the readable files, the files that could not be read, and the
-    columns found in the CSV headers (in first-seen order)."""
-    rows: DataFrame
-    bad_files: DataFrame
-    csv_columns: tuple[str, ...] = ()
-    json_columns: tuple[str, ...] = ()
 
+def scan_landed(spark: SparkSession, root: str, files: DataFrame | None = None,
+                columns: Sequence[str] | None = None) -> ScanResult:
+    """CSV and JSON files pooled by column name (absent columns are null), all values as text.
 
-def scan_json(spark: SparkSession, root: str, files: DataFrame | None = None,
-              schema: StructType | None = None) -> ScanResult:
-    """Whole-file JSON documents: an array gives a row per element, an object one row.
+    - CSV: quoted commas, quotes and line breaks stay inside cells. An empty
+      cell is ``""``; a row shorter than its header has null for the missing
+      cells, and cells beyond the header are dropped.
+    - JSON: an array gives a row per object in it, an object one row, anything
+      else none. Nested values are JSON text.
+    - A file that cannot be read or parsed gives no rows at all, does not stop
+      the others, and is listed with its problem.
 
-    A document that is valid JSON but neither (a bare number, say) gives no
-    rows. A file that does not parse gives no rows at all, not even those
-    before the damage, and is reported in ``bad_files``. Values are read as
-    text unless a ``schema`` says otherwise.
-    """
-    if files is None:
-        files = discover_files(spark, root, (".json",))
-    paths = [r["path"] for r in files.where(F.col("ext") == "json").select("path").collect()]
-    if not paths:
-        empty = spark.createDataFrame([], "source_file string")
-        return ScanResult(empty, spark.createDataFrame([], "source_file string, reason string"))
-    base = root.rstrip("/")
-    full = [f"{base}/{p}" for p in paths]
-    reader = spark.read.options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
-                                primitivesAsString=True)
-    if schema is None:
-        inferred = reader.json(full).schema
-        schema = StructType([f for f in inferred.fields if f.name != CORRUPT])
-    fields = list(schema.fields)
-    if not fields:
-        # No file gave a single key (all damaged, say). Spark refuses a read
-        # whose only column is the corrupt-record one, so an always-null
-        # placeholder column keeps the parse legal; it is dropped below.
-        fields = [StructField(NO_FIELDS, StringType())]
-    full_schema = StructType(fields + [StructField(CORRUPT, StringType())])
-    # Persisted: both the rows and the list of bad files come from this one
-    # parse, and Spark refuses queries that read only the corrupt-record
-    # column straight from the files.
-    raw = reader.schema(full_schema).json(full).select(
-        relative_path(F.col("_metadata.file_path"), root).alias("source_file"), "*",
-        F.monotonically_increasing_id().alias(POSITION)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    bad_row = F.col(CORRUPT).isNotNull() & F.try_parse_json(F.col(CORRUPT)).isNull()
-    bad_files = (raw.where(bad_row).select("source_file").distinct()
-                 .withColumn("reason", F.lit("malformed JSON")))
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, NO_FIELDS)
-    rows = good.join(bad_files.select("source_file"), "source_file", "left_anti")
-    return ScanResult(rows, bad_files)
-
-
-def _as_text(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{f.name}`").cast("string").alias(f.name)
-                       if not isinstance(f.dataType, StringType) and f.name != POSITION
-                       else F.col(f"`{f.name}`")
-                       for f in df.schema.fields])
-
-
-def scan_landed(spark: SparkSession, root: str, files: DataFrame | None = None) -> ScanResult:
-    """CSV and JSON files pooled by column name (absent columns are null).
-
-    Bad files give no rows and do not stop the others; they are returned in
-    ``bad_files``. Values of conflicting types are compared as text.
+    With ``columns`` the files are parsed once, as the rows are used. Without,
+    parsed records are kept until ``release``, since finding the columns needs them first.
     """
-    if files is None:
-        files = discover_files(spark, root)
-    csv_rows, csv_columns = scan_csv_with_columns(spark, root, files)
-    js = scan_json(spark, root, files)
-    rows = _as_text(csv_rows).unionByName(_as_text(js.rows), allowMissingColumns=True)
-    json_columns = tuple(c for c in js.rows.columns if c not in ("source_file", POSITION))
-    return ScanResult(rows, js.bad_files, csv_columns, json_columns)
+    parsed = parse_files(root, files if files is not None else discover_files(spark, root))
+    kept, found = None, []
+    if columns is None:
+        kept = parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        found = (parsed.where("cells is not null")
+                 .groupBy((~is_csv()).alias("json"), F.map_keys("cells").alias("names"))
+                 .agg(F.min(F.struct("source_file", POSITION)).alias("first"))
+                 .select("json", "first", F.posexplode("names").alias("place", "name"))
+                 .groupBy("json", "name").agg(F.min(F.struct("first", "place")).alias("at"))
+                 .orderBy("json", "at", "name").select("json", "name", "at.first").collect())
+        columns = list(dict.fromkeys(r["name"] for r in found))
+    rows = parsed.where(F.col(POSITION) >= 0).select(
+        "source_file", *[F.try_element_at("cells", F.lit(c)).alias(c) for c in columns], POSITION)
+    listed = parsed.where(F.col(POSITION) < 0).select(
+        F.col("source_file").alias("path"), F.regexp_extract("source_file", r"\.([^./]+)$", 1).alias("ext"), "problem")
+    return ScanResult(rows, listed, tuple(r["name"] for r in found if not r["json"]),
+                      tuple(r["name"] for r in found if r["json"]),
+                      tuple(r["name"] for r in found if (r["json"], r["first"]) == (found[0]["json"], found[0]["first"])),
+                      kept)
+
+
+def scan_csv(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the CSV files under ``root``; see :func:`scan_landed`."""
+    return scan_landed(spark, root, discover_files(spark, root, (".csv",)), columns).rows
+
+
+def scan_json(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> ScanResult:
+    """Rows of the whole-file JSON documents under ``root``; see :func:`scan_landed`."""
+    return scan_landed(spark, root, discover_files(spark, root, (".json",)), columns)
 
 
 def in_layout(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -249,13 +296,26 @@ def scan_documents(spark: SparkSession, root: str, extensions: Sequence[str] = D
     entry that cannot be read as a file has null text. Blank documents are
     kept here, so callers can count them; see :func:`readable_documents`.
     """
-    listing = list_tree(spark, root, extensions)
-    texts = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*{" + ",".join(extensions) + "}")
-             .text(root, wholetext=True)
-             .select(relative_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value")))
-    docs = listing.join(texts, "path", "left").select(
-        "path", F.when(F.col("is_dir"), F.lit(None)).otherwise(F.coalesce("value", F.lit(""))).alias("text"))
+    schema = pa.schema([("path", pa.string()), ("text", pa.string())])
+
+    def read(batches):
+        paths, texts, chars = [], [], 0
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                try:
+                    text = read_file(f"{root.rstrip('/')}/{path}").decode("utf-8", "replace")
+                except OSError:
+                    text = None
+                paths.append(path)
+                texts.append(text)
+                chars += len(text or "")
+                if chars >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(texts, pa.string())], schema=schema)
+                    paths, texts, chars = [], [], 0
+        if paths:
+            yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(texts, pa.string())], schema=schema)
+
+    docs = _spread(list_tree(spark, root, extensions)).mapInArrow(read, "path string, text string")
     if clean:
         docs = docs.withColumn("text", F.when(has_extension("path", HTML_EXTENSIONS), clean_html("text"))
                                .otherwise(F.col("text")))

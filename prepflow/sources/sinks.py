@@ -1,18 +1,22 @@
 """Writing tables: CSV, JSON Lines and output mirrored per source file.
 
-All writers are Spark's own parallel writers: each task writes its part
-files, nothing is coalesced to one task or collected to the driver.
+Every task writes its own files; nothing is coalesced to one task or
+collected to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.sources.files import _filesystem, relative_path
+from prepflow.sources.files import POSITION, _filesystem, scan_landed
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -51,64 +55,71 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
-# Characters Spark escapes as %XX in partition folder names, besides control
-# characters: " # % ' * / : = ? \ { [ ] ^ and DEL.
-_PARTITION_ESCAPED = set('"#%\'*/:=?\\{[]^\x7f')
+def write_mirrored(rows: DataFrame, files: DataFrame, out_root: str, *, csv_columns: Sequence[str],
+                   json_columns: Sequence[str]) -> None:
+    """Write each input file's rows to a file at its own relative path, in its own format.
 
+    ``rows`` has ``source_file``, the columns and ``_pos``, the order in the
+    file; ``files`` names every input file in ``path``. CSV files get a header,
+    JSON files one array of objects. A file without rows gets an output
+    without rows. Writing a file again replaces its output and leaves the
+    others alone.
 
-def partition_folder(value: str) -> str:
-    """The folder name Spark gives a partition value."""
-    return "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPED or ord(ch) < 0x20 else ch for ch in value)
-
-
-def write_mirrored(df: DataFrame, files: DataFrame, out_root: str, *, csv_columns: Sequence[str],
-                   json_columns: Sequence[str], file_col: str = "source_file") -> None:
-    """Write each input file's rows under its own relative path, in its own format.
-
-    Output is partitioned by the source file, so ``out_root`` holds one
-    folder per input file (named by its relative path) with CSV part files
-    for ``.csv`` inputs and JSON Lines for ``.json`` inputs. Only the
-    partitions of the files being written are replaced (dynamic partition
-    overwrite): re-running a file replaces its output and leaves the other
-    files' outputs alone. A file whose rows were all dropped gets an empty
-    output.
+    Rows are sorted by file and streamed, so a task never holds a whole file,
+    and no file is larger than the one it came from.
     """
-    is_csv = F.col(file_col).endswith(".csv")
-    csv_part = df.where(is_csv).select(*[F.col(c).cast("string") for c in csv_columns], file_col)
-    json_part = df.where(~is_csv).select(*json_columns, file_col)
-    (csv_part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(file_col)
-     .options(**CSV_WRITE_OPTIONS).csv(out_root))
-    (json_part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(file_col)
-     .option("ignoreNullFields", False).json(out_root))
-    written = df.select(file_col).distinct()
-    empty = files.select(F.col("path").alias(file_col)).join(written, file_col, "left_anti")
-    fs, base = _filesystem(out_root)
-    header = ",".join(csv_columns) + "\n"
-    for row in empty.collect():
-        value = row[file_col]
-        folder = f"{base.rstrip('/')}/{file_col}={partition_folder(value)}"
-        fs.create_dir(folder, recursive=True)
-        name, content = ("part-empty.csv", header) if value.endswith(".csv") else ("part-empty.json", "")
-        with fs.open_output_stream(f"{folder}/{name}") as out:
-            out.write(content.encode("utf-8"))
-
-
-def read_mirrored(spark: SparkSession, out_root: str, *, csv_columns: Sequence[str],
-                  json_schema: str, file_col: str = "source_file") -> DataFrame:
-    """Read :func:`write_mirrored` output back, rows of both formats with ``source_file``."""
-    csv_schema = ", ".join(f"`{c}` string" for c in csv_columns) + f", `{file_col}` string"
-    csv_rows = (spark.read.schema(csv_schema).options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv")
-                .csv(out_root))
-    csv_rows = csv_rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in csv_columns], file_col)
-    json_rows = (spark.read.schema(json_schema + f", `{file_col}` string").option("pathGlobFilter", "*.json")
-                 .json(out_root))
-    return csv_rows.unionByName(json_rows, allowMissingColumns=True)
+    columns = list(dict.fromkeys([*csv_columns, *json_columns]))
+
+    def write(batches):
+        fs, base = _filesystem(out_root)
+        with ExitStack() as opened:
+            current = add = None
+            for batch in batches:
+                for path, place, *cells in zip(*(c.to_pylist() for c in batch.columns)):
+                    if path != current:
+                        opened.close()
+                        full, current = f"{base.rstrip('/')}/{path}", path
+                        fs.create_dir(full.rsplit("/", 1)[0], recursive=True)
+                        text = opened.enter_context(
+                            io.TextIOWrapper(fs.open_output_stream(full), encoding="utf-8", newline=""))
+                        add = (_csv_rows(text, csv_columns) if path.endswith(".csv")
+                               else opened.enter_context(_json_rows(text, json_columns)))
+                    if place >= 0:
+                        add(dict(zip(columns, cells)))
+        yield from ()
+
+    every = files.select(F.col("path").alias("source_file"), F.lit(-1).cast("long").alias(POSITION))
+    (rows.select("source_file", POSITION, *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+     .unionByName(every, allowMissingColumns=True)
+     .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_file")
+     .sortWithinPartitions("source_file", POSITION)
+     .mapInArrow(write, "source_file string").write.format("noop").mode("overwrite").save())
+
+
+def _csv_rows(text: io.TextIOBase, columns: Sequence[str]) -> Callable[[dict], None]:
+    writer = csv.writer(text)
+    writer.writerow(columns)
+    return lambda row: writer.writerow([row[c] for c in columns])
+
+
+@contextmanager
+def _json_rows(text: io.TextIOBase, columns: Sequence[str]) -> Iterator[Callable[[dict], None]]:
+    before = "["
+
+    def add(row: dict) -> None:
+        nonlocal before
+        text.write(before + json.dumps({c: row[c] for c in columns}, ensure_ascii=False))
+        before = ",\n"
+
+    yield add
+    text.write("[]" if before == "[" else "]")
+
+
+def read_mirrored(spark: SparkSession, out_root: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of :func:`write_mirrored` output of both formats: ``source_file`` and ``columns``."""
+    return scan_landed(spark, out_root, columns=columns).rows.select("source_file", *columns)
 
 
 def exists(path: str) -> bool:
     fs, local = _filesystem(path)
     return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
-__all__ = ["write_csv", "read_csv_text", "write_json", "write_mirrored", "read_mirrored", "relative_path",
-           "partition_folder", "exists"]

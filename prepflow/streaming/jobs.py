@@ -151,7 +151,10 @@ def run_landed_cleaning(spark: SparkSession, landing: str, checkpoint: str, outp
         if new.limit(1).count() == 0:
             return
         result = run_etl(spark, landing, None, files=new, **clean_kwargs)
-        write_batch(result.cleaned, batch_id, output)
+        try:
+            write_batch(result.cleaned, batch_id, output)
+        finally:
+            result.release()
 
     builder = files.writeStream.foreachBatch(process)
     _run(builder, checkpoint)
