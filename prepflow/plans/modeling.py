@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from prepflow.functions.values import parse_number
 from prepflow.operators import features as feat
 from prepflow.operators import logistic, metrics, models
+from prepflow.operators.drift import feature_drift
 from prepflow.operators.forest_search import Setting, min_instances, score_settings
 from prepflow.session import read_table
 
@@ -492,3 +493,9 @@ SELECT CAST(row_number() OVER (ORDER BY round(mean_score, 12) DESC, trial) AS IN
        CAST(trial AS INTEGER) AS trial, mean_score
 FROM m ORDER BY rank LIMIT 10
 """
+
+
+def batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of every score batch's features from the training rows."""
+    return feature_drift(read_table(spark, tables_dir, "train_rows"), read_table(spark, tables_dir, "score_rows"),
+                         ["f1", "f2", "f3", "f4", "f5", "f6"])

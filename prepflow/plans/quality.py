@@ -96,6 +96,12 @@ def train_rows_basic_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
         "name", "status", "metric", "value", "threshold")
 
 
+def applied_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All range rules of the rules table, judged in the tables that they are for."""
+    tables = {name: read_table(spark, tables_dir, name) for name in ("signups", "train_rows", "score_rows")}
+    return quality.apply_rules(read_table(spark, tables_dir, "dq_rules"), tables)
+
+
 def _null_sql(table: str, cols: list[str]) -> str:
     parts = []
     for c in cols:
