@@ -7,7 +7,6 @@ are parsed as numbers with missing or unparseable values as 0.0.
 
 from __future__ import annotations
 
-import json
 import random
 from dataclasses import dataclass
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.session import read_table
-from prepflow.sources.files import POSITION, scan_landed
+from prepflow.sources.files import POSITION, is_csv, scan_landed
 from prepflow.sources.sinks import exists, write_csv, write_json
 
 REPORT_SOURCE = "scheduled"
@@ -99,10 +99,6 @@ def write_report(report: Report, output_root: str, fmt: str = "json") -> str:
     return folder
 
 
-def _is_csv(c="source_file"):
-    return F.col(c).endswith(".csv")
-
-
 def with_sequence(rows: DataFrame) -> DataFrame:
     """Add ``seq`` (1-based) in pool order: CSV files by path, JSON by path, file order.
 
@@ -110,7 +106,7 @@ def with_sequence(rows: DataFrame) -> DataFrame:
     file); the join back is on the file path. No window runs over the rows.
     """
     per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"), F.min(POSITION).alias("_p0"))
-    order = Window.orderBy(F.when(_is_csv(), 0).otherwise(1), "source_file").rowsBetween(
+    order = Window.orderBy(F.when(is_csv(), 0).otherwise(1), "source_file").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_file.select("source_file", "_p0",
                               F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_off"))
@@ -128,7 +124,7 @@ def html_rows(report: Report) -> DataFrame:
     """``seq, html``: one ``<tr>`` per record over the first row's keys, values unescaped."""
     seq = with_sequence(report.rows)
     shown = report.first_columns
-    csv_row = _is_csv()
+    csv_row = is_csv()
     cells = [F.concat(F.lit("<td>"), _shown(c, csv_row), F.lit("</td>")) for c in shown]
     html = F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
     return seq.select("seq", html.alias("html"))
@@ -167,7 +163,7 @@ def preview_lines(report: Report, n: int = PREVIEW_ROWS, width: int = PREVIEW_WI
     JSON rows also ``referral``); the line is cut to ``width`` characters.
     A top-k: each partition keeps its best ``n`` before one small merge.
     """
-    csv_row = _is_csv()
+    csv_row = is_csv()
 
     def joined(cols):
         if not cols:

@@ -73,7 +73,8 @@ def _as_columns(df: DataFrame, width: int) -> DataFrame:
 def _binary_answers(spark: SparkSession, tables_dir: str, inputs: DataFrame) -> DataFrame:
     cols = modeling.FEATURES[:VECTOR_WIDTHS["binary-classification"]]
     rows = modeling.class_rows(read_table(spark, tables_dir, "train_rows"))
-    train = rows.where(F.col("label").isin(*BINARY_CLASSES))
+    first, others = BINARY_CLASSES  # the lowest class against all others
+    train = rows.withColumn("label", F.when(F.col("label") == first, first).otherwise(others))
     model = models.fit_classifier(train, cols, models.logistic(train.count(), binary=True))
     todo = _as_columns(_vector_inputs(inputs, "binary-classification"), len(cols))
     scored = model.transform(todo).select("request_id", "pos", F.col("prediction").alias("label"),

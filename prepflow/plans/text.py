@@ -153,7 +153,8 @@ def zero_shot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     text_w = tm.weigh_with(usable.select("request_id", "text"), ["request_id"], idf, "text")
     cands = usable.select("request_id", F.explode(F.array_distinct("candidate_labels")).alias("label")).join(
         labels.select("label"), "label", "left_semi")
-    dots = text_w.join(label_w.withColumnRenamed("weight", "lw"), "term").groupBy("request_id", "label").agg(
+    dots = cands.join(label_w.withColumnRenamed("weight", "lw"), "label").join(text_w, ["request_id", "term"]).groupBy(
+        "request_id", "label").agg(
         F.sum(F.col("weight") * F.col("lw")).alias("score"))
     scored = cands.join(dots, ["request_id", "label"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     best = scored.groupBy("request_id").agg(F.min(F.struct(-F.round("score", 6), F.col("label"), F.col("score")))
