@@ -49,9 +49,9 @@ def learn_dictionaries(texts: DataFrame, text_col: str = "text", lang_col: str =
     found: dict[str, list[str]] = {
         row.lang: [] for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     rows = (usable
-            .select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("mark"))
+            .select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("mark")).distinct()
             .withColumn("place", F.rank().over(order)).where(F.col("place") <= sample_texts)
-            .select("lang", "text", "mark").distinct().orderBy("lang", "mark").collect())
+            .select("lang", "text", "mark").orderBy("lang", "mark").collect())
     for row in rows:
         found[row.lang].append(row.text.lower())
     return {lang: "\n".join(some).encode("utf-8", "replace")[:DICTIONARY_BYTES] for lang, some in found.items()}

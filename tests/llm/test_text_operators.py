@@ -137,6 +137,14 @@ def test_language_by_compression_on_held_out_documents(spark, tables):
     assert language_id.learn_dictionaries(documents.limit(0)) == {}
 
 
+def test_copies_of_a_text_take_one_place_in_a_dictionary(spark):
+    texts = [(prose(i, 20), "xx") for i in range(30)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    copies = docs.crossJoin(spark.range(1_000)).select("text", "lang")
+    want = language_id.learn_dictionaries(docs, sample_texts=20)
+    assert len(want["xx"].splitlines()) == 20 and language_id.learn_dictionaries(copies, sample_texts=20) == want
+
+
 def test_sketches_estimate_likeness_and_merge():
     one, other = prose(1, 4_000), prose(2, 4_000)
     a, b, both = sketches.sketch(one), sketches.sketch(other), sketches.sketch(f"{one} {other}")
