@@ -154,6 +154,35 @@ def test_sketches_estimate_likeness_and_merge():
     assert sketches.sketch(None) == b"" and sketches.likeness(b"", b"") == 1.0 and sketches.sketch("word") != b""
 
 
+def test_short_texts_are_found_in_long_ones():
+    missed = 0
+    for n in range(10, 41):
+        for seed in range(10):
+            text = prose(1_000 * n + seed, n)
+            own, whole = sketches.sketch(text), sketches.sketch(f"{prose(seed, 2_000)} {text} {prose(seed + 50, 2_000)}")
+            found = sketches.containment(own, whole)
+            missed += np.isnan(found)
+            assert found == 1 or n < 20 and np.isnan(found)
+            assert sketches.containment(own, sketches.sketch(prose(seed, 2_000))) != 1
+    assert missed < 5
+
+
+def test_sketches_of_short_texts_compare_exactly():
+    for seed in range(50):
+        one = prose(seed, 24)
+        other = " ".join([*one.split()[:16], *prose(seed + 50, 8).split()])
+        a, b = word_sets(one), word_sets(other)
+        assert sketches.likeness(sketches.sketch(one), sketches.sketch(other)) == len(a & b) / len(a | b) > 0
+
+
+def test_merged_sketches_equal_the_sketch_of_all_shingles():
+    parts = [prose(i, 8 * i) for i in range(1, 12)]
+    for n in range(1, 12):
+        hashes = np.unique(np.concatenate([shingles.shingle_hashes(p) for p in parts[:n]]))
+        found = np.frombuffer(sketches.merged([sketches.sketch(p) for p in parts[:n]]), "<u8")
+        assert found.tolist() == hashes[:max(sketches.LEAST, (hashes < 2 ** 63).sum())].tolist()
+
+
 def test_a_new_shard_only_takes_rows_into_itself(spark):
     keys = spark.range(20_000).select(F.when(F.col("id") > 5, F.col("id")).alias("id"))
     shards = keys.select("id", sharding.shard_of(F.col("id"), [1, 1, 2]).alias("shard"),
