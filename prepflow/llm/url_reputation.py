@@ -4,8 +4,9 @@ Pages with a known outcome (good or bad) tell how far their host can be
 trusted. Few hosts have many such pages, so a host's rate is shrunk towards
 that of its registered domain, the domain's towards its suffix, and the
 suffix's towards all pages: each level is the beta prior of the next, and the
-data say how strong each prior is. A host is blocked if even the upper bound of
-its posterior rate of good pages is low.
+data say how strong each prior is. A host without such pages has the rate of the
+nearest level that has some. A host is blocked if even the upper bound of its
+posterior rate of good pages is low.
 """
 
 from __future__ import annotations
@@ -49,33 +50,38 @@ def _levels(host: Column) -> dict[str, Column]:
 def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str = "good") -> DataFrame:
     """``host, pages, rate, low, high``: posterior rate of good pages and its bounds.
 
-    ``good_col`` is a boolean; rows with a null host or outcome say nothing. A
-    level's prior counts as many pages as explain how much its members differ
-    beyond chance (method of moments), between 1 and 10,000. The bounds are
-    ``BOUND`` standard deviations of the beta posterior.
+    ``good_col`` is a boolean. Rows with a null host say nothing; a null outcome
+    only names a host to judge, by its domain, suffix or all pages if it has no
+    outcome at all. A level's prior counts as many pages as explain how much its
+    members differ beyond chance (method of moments), between 1 and 10,000. The
+    bounds are ``BOUND`` standard deviations of the beta posterior; without own
+    pages, the doubt about the parent's rate is added.
     """
     named = _levels(F.col("host"))
     counts = (outcomes.select(F.col(host_col).alias("host"), F.col(good_col).cast("long").alias("good"))
-              .where("host is not null and good is not null")
-              .groupBy("host").agg(F.count("*").alias("n_host"), F.sum("good").alias("k_host"))
+              .where("host is not null")
+              .groupBy("host").agg(F.count("good").alias("n_host"), F.coalesce(F.sum("good"), F.lit(0)).alias("k_host"))
               .select("host", *[named[x].alias(x) for x in _LEVELS[:-1]], "n_host", "k_host"))
     for level in _LEVELS[:-1]:
         sums = counts.groupBy(level).agg(F.sum("n_host").alias(f"n_{level}"), F.sum("k_host").alias(f"k_{level}"))
         counts = counts.join(sums, level)
     # A level's rate, smoothed by its parent's; the root's prior is one good and one bad page.
     rate = (F.col("k_all") + 1) / (F.col("n_all") + 2)
+    counts = counts.withColumn("variance", rate * (1 - rate) / (F.col("n_all") + 3))
     for parent, level in zip(_LEVELS, _LEVELS[1:]):
         n, k = F.col(f"n_{level}"), F.col(f"k_{level}")
         counts = counts.withColumn("prior", rate)
         excess = F.pow(k - n * F.col("prior"), 2) / (n * F.col("prior") * (1 - F.col("prior"))) - 1
-        alike = (counts.select(level, excess.alias("x"), (n - 1).alias("m")).distinct()
+        alike = (counts.where(n > 0).select(level, excess.alias("x"), (n - 1).alias("m")).distinct()
                  .agg(F.sum("x"), F.sum("m")).first())
         share = (alike[0] or 0.0) / (alike[1] or 1)
         strength = min(10_000.0, max(1.0, 1 / share - 1)) if share > 0 else 10_000.0
         rate = (k + strength * F.col("prior")) / (n + strength)
-        counts = counts.withColumn("rate", rate).withColumn("weight", n + F.lit(strength))
+        inherited = F.when(n == 0, F.col("variance") * (strength / (strength + 1))).otherwise(0.0)
+        counts = counts.withColumn("rate", rate)
         rate = F.col("rate")
-    spread = BOUND * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
+        counts = counts.withColumn("variance", rate * (1 - rate) / (n + strength + 1) + inherited)
+    spread = BOUND * F.sqrt("variance")
     return counts.select("host", F.col("n_host").alias("pages"), "rate", F.greatest(F.col("rate") - spread, F.lit(0.0)).alias("low"),
                          F.least(F.col("rate") + spread, F.lit(1.0)).alias("high"))
 
@@ -100,12 +106,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_
     """``page_id, host, path, rule, verdict`` and the host's ``rate``, ``high`` for every page.
 
     ``outcomes`` has ``host`` and ``good`` of pages with a known outcome. A rule
-    decides before the reputation. Hosts without outcomes are allowed: nothing
-    speaks against them. A null url has an empty host and path.
+    decides before the reputation. Hosts without outcomes are judged by their
+    domain's, else their suffix's, else all outcomes. A null url has an empty
+    host and path.
     """
-    reputation = host_reputation(outcomes).select("host", "rate", "high")
-    judged = (pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-              .join(reputation, "host", "left"))
+    named = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    seen = outcomes.select("host", "good").union(named.select("host", F.lit(None).cast("boolean")))
+    judged = named.join(host_reputation(seen).select("host", "rate", "high"), "host", "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else None
     own = F.when(F.col("high") < LEAST_GOOD, "block").otherwise("allow")

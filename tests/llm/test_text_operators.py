@@ -246,3 +246,20 @@ def test_host_reputation_shrinks_and_rules_come_first(spark):
                    2: ("www.a.good.com", "", None, "allow"), 3: ("", "", None, "allow"), 4: ("", "", None, "allow"),
                    5: ("unknown.io", "", None, "allow"), 6: ("q.spam.bad.net", "/ok/1", "bad.net/ok", "allow")}
     assert url_reputation.judge_urls(pages, seen.limit(0), {}).where("verdict = 'allow'").count() == len(urls)
+
+
+def test_hosts_without_outcomes_are_judged_by_their_domain_or_suffix(spark):
+    outcomes = [(f"h{i}.bad.net", i % 10 == 0) for i in range(200)] + [("old.good.net", True)] * 300 + \
+               [(f"www.site{i}.junk", False) for i in range(100)] + [(f"www.site{i}.org", True) for i in range(300)]
+    seen = spark.createDataFrame(outcomes, "host string, good boolean")
+    hosts = ["new.bad.net", "bad.net", "new.good.net", "new.other.junk", "new.other.org", "new.unseen"]
+    pages = spark.createDataFrame([(i, f"http://{h}/a") for i, h in enumerate(hosts)], "page_id long, url string")
+    found = {r.host: r for r in url_reputation.judge_urls(pages, seen, {}).collect()}
+    assert {h: found[h].verdict for h in hosts} == {
+        "new.bad.net": "block", "bad.net": "block", "new.good.net": "allow", "new.other.junk": "block",
+        "new.other.org": "allow", "new.unseen": "allow"}
+    assert found["new.bad.net"].rate < 0.2 and found["new.other.junk"].rate < 0.2
+    before = {r.host: r.high for r in url_reputation.host_reputation(seen).collect()}
+    named = seen.union(spark.createDataFrame([(h, None) for h in hosts], seen.schema))
+    after = {r.host: r.high for r in url_reputation.host_reputation(named).collect()}
+    assert {h: after[h] for h in before} == pytest.approx(before)
