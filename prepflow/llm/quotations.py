@@ -9,13 +9,16 @@ Everything here is DataFrame expressions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepflow.llm.storage import stored
 
 _MARKS = r"^(?:[ \t]*>)*"
 
+# Message numbers that are searched together: one phrase can fill a long conversation.
+SPAN = 1_000
+
 
 def passages(text: Column) -> Column:
     """Array of ``level, body``: runs of lines with as many ``>`` signs, between blank lines."""
@@ -61,6 +64,26 @@ def _threads(links: DataFrame) -> DataFrame:
             return done
 
 
+def _sources(each: DataFrame) -> DataFrame:
+    """``conversation, message, level, source``: the latest earlier message that said each quoted passage.
+
+    ``each`` has ``conversation, message, level, digest``. The search goes
+    through a span of messages, then through the latest of each span before it.
+    """
+    keys = ["conversation", "digest", "span"]
+    once = (each.groupBy("conversation", "digest", "message")
+            .agg(F.max(F.when(F.col("level") == 0, F.col("message"))).alias("said"),
+                 F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level"))
+            .withColumn("span", F.floor(F.col("message") / SPAN)))
+    before = lambda by, order: Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    spans = (once.groupBy(*keys).agg(F.max("said").alias("said"))
+             .select(*keys, F.max("said").over(before(keys[:2], "span")).alias("earlier")).where("earlier is not null"))
+    return (once.withColumn("near", F.max("said").over(before(keys, "message"))).where("level is not null")
+            .join(spans, keys, "left")
+            .select("conversation", "message", "level", F.coalesce("near", "earlier").alias("source"))
+            .where("source is not null"))
+
+
 def link_replies(messages: DataFrame, conversation_col: str, order_col: str, text_col: str = "text",
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """``conversation, message, parent, thread, text`` and the columns of ``keep`` for every message.
@@ -72,8 +95,8 @@ def link_replies(messages: DataFrame, conversation_col: str, order_col: str, tex
     every reply follows what it answers. ``text`` has no quotes; it is null for
     a null text and empty if there is nothing else.
 
-    A passage belongs to the first message that said it, so a phrase that
-    everybody uses makes no link to each of them. Quotes of text that no
+    A quoted passage belongs to the latest earlier message that said it, so a
+    phrase that everybody uses makes no link to each of them. Quotes of text that no
     earlier message has, and messages without number or conversation, link to
     nothing.
     """
@@ -83,8 +106,7 @@ def link_replies(messages: DataFrame, conversation_col: str, order_col: str, tex
     each = (cut.where("conversation is not null and message is not null")
             .select("conversation", "message", F.explode("passages").alias("p"))
             .select("conversation", "message", "p.level", digest(F.col("p.body")).alias("digest")))
-    said = each.where("level = 0").groupBy("conversation", "digest").agg(F.min("message").alias("source"))
-    links = (each.where("level > 0").join(said, ["conversation", "digest"]).where("source < message")
+    links = (_sources(each)
              .groupBy("conversation", "message").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("parent")))
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n\n")
     return (cut.join(_threads(links), ["conversation", "message"], "left")

@@ -230,6 +230,15 @@ def test_replies_link_to_what_they_quote(spark):
                    8: (3, 3, "")}
 
 
+def test_replies_link_to_the_latest_of_repeated_messages(spark):
+    # Made-up chat.
+    rows = [("t", 1, "Thanks"), ("t", 2, "And the keys?"), ("t", 3, "thanks"), ("t", 4, "> Thanks\nWelcome."),
+            ("t", 5, "> Thanks\n\nThanks"), ("t", 2_500, "> Thanks\nLate"), ("t", 2_501, "Thanks"), ("t", 2_502, "> thanks\nBye")]
+    found = quotations.link_replies(spark.createDataFrame(rows, "thread string, n int, text string"), "thread", "n").collect()
+    assert {r.message: (r.parent, r.thread) for r in found} == {
+        1: (None, 1), 2: (None, 2), 3: (None, 3), 4: (3, 3), 5: (3, 3), 2_500: (5, 3), 2_501: (None, 2_501), 2_502: (2_501, 2_501)}
+
+
 def test_host_reputation_shrinks_and_rules_come_first(spark):
     outcomes = [("spam.bad.net", False)] * 40 + [("a.good.com", True)] * 60 + [("b.good.com", True)] * 30 + \
                [("new.good.com", False)] + [("c.fair.org", i % 4 > 0) for i in range(40)] + [(None, True), ("x.org", None)]
