@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm import (contamination, language_id, near_duplicates, sharding, token_counts, url_reputation,
-                          weak_quality)
+from prepflow.llm import (collocations, contamination, language_id, near_duplicates, sharding, source_mixing,
+                          token_counts, url_reputation, weak_quality)
 from prepflow.llm.byte_pairs import BytePairCodec
-from prepflow.llm.storage import limit_batches
+from prepflow.llm.storage import limit_batches, stored
 from prepflow.session import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -18,6 +18,12 @@ PIECES = "piece_bpe_32k.model"
 
 SHARDS = 40
 
+# Weights that sources take in turn, the words of a mix over those of all documents,
+# and how often a source is repeated at most.
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MOST_REPEATS = 2.0
+
 # Editors' decisions on hosts and folders; they go before a host's reputation.
 URL_RULES = {
     "com/": "allow",
@@ -106,3 +112,20 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of links."""
     return near_duplicates.duplicate_classes(read_documents(spark, tables_dir))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a weighted mix of the sources takes from every document."""
+    documents = read_documents(spark, tables_dir)
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    sizes = stored(documents.select("doc_id", "source", words.alias("size")), "sizes")
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("place") % len(SOURCE_WEIGHTS))
+    targets = source_mixing.source_targets(sizes, "source", "size", weight, MIX_SHARE, MOST_REPEATS)
+    taken = source_mixing.with_copies(sizes, targets, "source", ["doc_id"])
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "copies")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return collocations.collocations(read_documents(spark, tables_dir))
