@@ -41,24 +41,66 @@ def _ascii_lower(text: Column) -> Column:
         F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def phrase_counts(documents: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = LONGEST) -> DataFrame:
-    """``lang, words, count`` of every phrase of up to ``longest`` words; no words: all words of the language.
+def _windows(documents: DataFrame, lang_col: str, text_col: str, longest: int) -> DataFrame:
+    """``opening, window``: for each word its language, itself and the words that follow it, up to ``longest``.
 
-    A null text is empty. A null language is ``und``.
+    A window is one string with spaces between. ``opening`` is a hash of its language
+    and first two words, by which the rows are dealt.
     """
-    columns = [f"w{i}" for i in range(1, longest + 1)]
+    # Languages are encoded, as they might hold spaces.
     pieces = documents.where(F.col(text_col).isNotNull()).select(
-        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
+        F.url_encode(F.coalesce(F.col(lang_col), F.lit("und"))).alias("lang"),
         F.explode(F.split(_ascii_lower(F.col(text_col)), PIECE_ENDS)).alias("piece"))
     words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("words"))
-    windows = words.select("lang", F.explode(F.arrays_zip(*[
-        F.slice("words", i, F.size("words")).alias(c) for i, c in enumerate(columns, 1)])).alias("window")).select(
-        "lang", "window.*")
-    counted = windows.groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
-    summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("count"), F.grouping_id().alias("level"))
+    columns = [f"w{i}" for i in range(1, longest + 1)]
+    leads = words.select("lang", F.explode(F.arrays_zip(*[
+        F.slice("words", i, F.size("words")).alias(c) for i, c in enumerate(columns, 1)])).alias("at")).select("lang", "at.*")
+    # Windows that begin alike compress to much less when they are shuffled side by side. Sorting by a
+    # number is fast; hashes of the first words serve. Observed, as the optimizer would drop the sort.
+    bits = lambda column, n: F.hash(column).cast("long").bitwiseAND((1 << n) - 1)
+    alike = F.shiftleft(bits("w1", 24), 40).bitwiseOR(F.shiftleft(bits("w2", 24), 16)).bitwiseOR(bits("w3", 16))
+    dealt = (leads.select(alike.alias("alike"), F.concat_ws(" ", "lang", *columns).alias("window"))
+             .sortWithinPartitions("alike").select("window").observe("windows", F.count(F.lit(1)).alias("rows")))
+    opening = F.xxhash64(F.substring_index("window", " ", 3))
+    return dealt.repartition(opening).select(opening.alias("opening"), "window")
+
+
+def phrase_counts(documents: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = LONGEST,
+                  at_least: int = AT_LEAST) -> DataFrame:
+    """``lang, words, count`` of every phrase of up to ``longest`` words that occurs ``at_least`` times.
+
+    An empty ``words`` counts all words of the language. A null text is empty. A
+    null language is ``und``.
+    """
+    windows = _windows(documents, lang_col, text_col, longest)
+    names = [f"w{i}" for i in range(1, longest + 1)]
+    parts = F.split("window", " ")
+    columns = [F.url_decode(F.get(parts, F.lit(0))).alias("lang"),
+               *[F.get(parts, F.lit(i)).alias(c) for i, c in enumerate(names, 1)]]
+    # Equal openings are in one task, so rare ones, most of the windows, go without another shuffle. Different
+    # openings with one hash only keep each other; the last filter drops what is rare.
+    often = windows.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= at_least).select("opening")
+    counted = (windows.join(often.hint("shuffle_hash"), "opening").groupBy("opening", "window")
+               .agg(F.count(F.lit(1)).alias("n")).select("opening", *columns, "n"))
+    # A rare window then counts for its longest frequent prefix alone.
+    last = names[-1]
+    counted = counted.withColumn(last, F.when(F.col("n") >= at_least, F.col(last)))
+    for i in range(longest - 1, 2, -1):
+        alike, last = Window.partitionBy("opening", "lang", *names[:i]), names[i - 1]
+        counted = (counted.withColumn("all", F.sum("n").over(alike))
+                   .withColumn(last, F.when(F.col("all") >= at_least, F.col(last))).drop("all"))
+    firsts = windows.groupBy(F.substring_index("window", " ", 2).alias("window")).agg(F.count(F.lit(1)).alias("n"))
+    summed = _rolled_up(counted, names).where(F.size("words") > 1).union(
+        _rolled_up(firsts.select(*columns[:2], "n"), names[:1]))
+    return summed.where((F.col("count") >= at_least) | (F.size("words") == 0))
+
+
+def _rolled_up(windows: DataFrame, columns: list[str]) -> DataFrame:
+    """``lang, words, count`` of the windows and all their prefixes."""
+    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("count"), F.grouping_id().alias("level"))
     # The level has a bit for each column that was summed over. What remains is a phrase unless it is padded.
-    phrase = F.slice(F.array(*columns), F.lit(1), longest - F.bit_count("level"))
-    return (summed.where("lang is not null").select("lang", phrase.alias("words"), "count")
+    words = F.slice(F.array(*columns), F.lit(1), len(columns) - F.bit_count("level"))
+    return (summed.where("lang is not null").select("lang", words.alias("words"), "count")
             .where(~F.exists("words", lambda w: w.isNull())))
 
 
@@ -97,8 +139,7 @@ def collocations(documents: DataFrame, lang_col: str = "lang", text_col: str = "
     ``n`` all words of the language. Equal scores are ranked by ``a``, then by
     phrase. Without a phrase of ``at_least`` occurrences a language has no rows.
     """
-    counts = phrase_counts(documents, lang_col, text_col, longest)
-    frequent = stored(counts.where((F.col("count") >= at_least) | (F.size("words") == 0)), "phrases")
+    frequent = stored(phrase_counts(documents, lang_col, text_col, longest, at_least), "phrases")
     totals = frequent.where(F.size("words") == 0).select("lang", F.col("count").alias("n"))
     phrases = frequent.where(F.size("words") > 0)
     kept = (_scored(phrases).join(_covering(phrases), ["lang", "words"], "left")
