@@ -27,7 +27,6 @@ COVERED = 80
 SCALE = 2_000_000
 
 PIECE_ENDS = r"[.,;:!?\n-\r]"
-BLANKS = r"[ \t]+"
 
 # Groups in which a language's best phrases are picked before all of them meet.
 RANK_PARTS = 32
@@ -50,8 +49,8 @@ def _windows(documents: DataFrame, lang_col: str, text_col: str, longest: int) -
     # Languages are encoded, as they might hold spaces.
     pieces = documents.where(F.col(text_col).isNotNull()).select(
         F.url_encode(F.coalesce(F.col(lang_col), F.lit("und"))).alias("lang"),
-        F.explode(F.split(_ascii_lower(F.col(text_col)), PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("words"))
+        F.explode(F.split(F.replace(_ascii_lower(F.col(text_col)), F.lit("\t"), F.lit(" ")), PIECE_ENDS)).alias("piece"))
+    words = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
     columns = [f"w{i}" for i in range(1, longest + 1)]
     leads = words.select("lang", F.explode(F.arrays_zip(*[
         F.slice("words", i, F.size("words")).alias(c) for i, c in enumerate(columns, 1)])).alias("at")).select("lang", "at.*")
@@ -73,24 +72,26 @@ def phrase_counts(documents: DataFrame, lang_col: str = "lang", text_col: str =
     null language is ``und``.
     """
     windows = _windows(documents, lang_col, text_col, longest)
+    prefix = lambda words: F.substring_index("window", " ", words + 1)
+    total = F.sum("n").alias("n")
+    # Equal openings are in one task, so rare ones, most of the windows, go without another shuffle. Hashes
+    # that meet by chance only keep more windows; the last filter drops what is rare.
+    often = windows.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= at_least).select("opening")
+    counted = (windows.join(often.hint("shuffle_hash"), "opening").groupBy("opening", "window")
+               .agg(F.count(F.lit(1)).alias("n")))
+    # Of the others, a rare window counts for its longest frequent prefix alone.
+    counted = counted.withColumn("window", F.when(F.col("n") < at_least, prefix(longest - 1)).otherwise(F.col("window")))
+    for i in range(longest - 1, 2, -1):
+        alike = F.sum("n").over(Window.partitionBy("opening", "start"))
+        counted = (counted.withColumn("start", F.xxhash64(prefix(i))).withColumn("all", alike)
+                   .withColumn("window", F.when(F.col("all") < at_least, prefix(i - 1)).otherwise(F.col("window"))))
+    counted = counted.groupBy("opening", "window").agg(total)
     names = [f"w{i}" for i in range(1, longest + 1)]
     parts = F.split("window", " ")
     columns = [F.url_decode(F.get(parts, F.lit(0))).alias("lang"),
                *[F.get(parts, F.lit(i)).alias(c) for i, c in enumerate(names, 1)]]
-    # Equal openings are in one task, so rare ones, most of the windows, go without another shuffle. Different
-    # openings with one hash only keep each other; the last filter drops what is rare.
-    often = windows.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= at_least).select("opening")
-    counted = (windows.join(often.hint("shuffle_hash"), "opening").groupBy("opening", "window")
-               .agg(F.count(F.lit(1)).alias("n")).select("opening", *columns, "n"))
-    # A rare window then counts for its longest frequent prefix alone.
-    last = names[-1]
-    counted = counted.withColumn(last, F.when(F.col("n") >= at_least, F.col(last)))
-    for i in range(longest - 1, 2, -1):
-        alike, last = Window.partitionBy("opening", "lang", *names[:i]), names[i - 1]
-        counted = (counted.withColumn("all", F.sum("n").over(alike))
-                   .withColumn(last, F.when(F.col("all") >= at_least, F.col(last))).drop("all"))
-    firsts = windows.groupBy(F.substring_index("window", " ", 2).alias("window")).agg(F.count(F.lit(1)).alias("n"))
-    summed = _rolled_up(counted, names).where(F.size("words") > 1).union(
+    firsts = windows.groupBy(prefix(1).alias("window")).agg(F.count(F.lit(1)).alias("n"))
+    summed = _rolled_up(counted.select(*columns, "n"), names).where(F.size("words") > 1).union(
         _rolled_up(firsts.select(*columns[:2], "n"), names[:1]))
     return summed.where((F.col("count") >= at_least) | (F.size("words") == 0))
 
