@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.functions.text import has_extension, is_blank, tokens
-from prepflow.operators import chunking
+from prepflow.operators import chunking, retrieval
 from prepflow.operators import text_models as tm
 from prepflow.session import read_table
 
@@ -139,7 +139,8 @@ def kb_answers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     weights, idf = tm.tfidf(passages, ["doc_path", "chunk_index"], "text")
     questions = _requests(spark, tables_dir, "question-answering").where(F.col("text").isNotNull())
     q_w = tm.weigh_with(questions.select("request_id", "text"), ["request_id"], idf, "text")
-    return tm.cosine_top_k(q_w, weights, "request_id", ["doc_path", "chunk_index"], k)
+    index = retrieval.index_passages(weights, ["doc_path", "chunk_index"])
+    return retrieval.most_similar(q_w, index, "request_id", k)
 
 
 # --- lexicon-driven models ---------------------------------------------------------------------------
