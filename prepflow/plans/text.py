@@ -7,9 +7,9 @@ provides dictionaries, gazetteer terms and zero-shot label descriptions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IDF, IndexToString, Normalizer,
+from pyspark.ml.feature import (ElementwiseProduct, HashingTF, IDF, IndexToString, Normalizer,
                                 StringIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -39,34 +39,36 @@ def review_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- classifiers ---------------------------------------------------------------------------------
 
-def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, max_iter: int = 1000):
-    """TF-IDF (``tf * (idf + 1)``, L2-normalised) and L2 logistic regression with C = 1.
+# Terms are hashed to this many features: it bounds a model's size, whatever the vocabulary.
+HASHED_FEATURES = 1 << 16
 
-    MLlib's IDF omits the ``+ 1``; it is restored by scaling the counts with
-    ``idf + 1`` term by term. ``regParam = 1/n`` turns MLlib's mean loss into
-    the sum-of-losses objective with C = 1.
+
+def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, max_iter: int = 1000,
+                        features: int = HASHED_FEATURES) -> PipelineModel:
+    """TF-IDF (``tf * (idf + 1)``, L2-normalised) of hashed terms and L2 logistic regression with C = 1.
+
+    Terms that share a feature count as one; with many more features than terms in a
+    text this hardly matters. MLlib's IDF omits the ``+ 1``; it is restored by scaling
+    the counts with ``idf + 1``. ``regParam = 1/n`` turns MLlib's mean loss into the
+    sum-of-losses objective with C = 1.
     """
-    prepared = train.select("*", tokens(F.col(text_col)).alias("_tokens"))
-    n = prepared.count()
-    counts = CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=(1 << 31) - 1, minDF=1.0).fit(prepared)
-    tf = counts.transform(prepared)
-    idf = IDF(inputCol="_tf", outputCol="_unused").fit(tf).idf.toArray()
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf + 1.0), inputCol="_tf", outputCol="_tfidf")
+    counts = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
+    tf = counts.transform(train.select("*", tokens(F.col(text_col)).alias("_tokens")))
+    idf = IDF(inputCol="_tf", outputCol="_unused").fit(tf)
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf.idf.toArray() + 1.0), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)
     indexer = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="_label", predictionCol="_pred",
-                            probabilityCol="_prob", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
+                            probabilityCol="_prob", regParam=1.0 / max(idf.numDocs, 1), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, family="multinomial")
-    head = Pipeline(stages=[scale, norm, indexer, lr]).fit(tf)
-    labels = head.stages[2].labels
-    decode = IndexToString(inputCol="_pred", outputCol="predicted", labels=labels)
-    return counts, head, decode
+    fitted = Pipeline(stages=[scale, norm, indexer, lr]).fit(tf)
+    decode = IndexToString(inputCol="_pred", outputCol="predicted", labels=fitted.stages[2].labels)
+    return PipelineModel([counts, scale, norm, fitted.stages[3], decode])
 
 
-def classify_texts(model, docs: DataFrame, text_col: str) -> DataFrame:
-    counts, head, decode = model
-    prepared = docs.select("*", tokens(F.col(text_col)).alias("_tokens"))
-    out = decode.transform(head.transform(counts.transform(prepared)))
+def classify_texts(model: PipelineModel, docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with the ``predicted`` label and its ``probability``."""
+    out = model.transform(docs.select("*", tokens(F.col(text_col)).alias("_tokens")))
     return out.withColumn("probability", F.array_max(vector_to_array("_prob")))
 
 
