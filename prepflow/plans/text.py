@@ -40,7 +40,7 @@ def review_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- classifiers ---------------------------------------------------------------------------------
 
 # Terms are hashed to this many features: it bounds a model's size, whatever the vocabulary.
-HASHED_FEATURES = 1 << 16
+HASHED_FEATURES = 1 << 15
 
 
 def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, max_iter: int = 1000,

@@ -15,10 +15,14 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 BATCH_COL = "_batch"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows to ``path/_batch=<id>``, replacing a replay's earlier output."""
@@ -74,52 +78,57 @@ def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
 # --- chat histories ----------------------------------------------------------------------------------
 
 HISTORY_SCHEMA = "conv_id long, turn int, messages array<struct<role:string,content:string>>"
-TURNS_STATE = "turns array<struct<turn:int,role:string,content:string>>"
-
-
-def _update_histories(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a conversation's new turns into its state; re-emit user turns whose history changed."""
-    known: dict[int, tuple[str, str]] = {}
-    if state.exists:
-        for t in state.get[0]:
-            known[int(t["turn"])] = (t["role"], t["content"])
-    first_new = None
-    for pdf in batches:
-        for turn, role, content in zip(pdf["turn"], pdf["role"], pdf["content"]):
-            turn = int(turn)
-            if turn not in known:
-                known[turn] = (role, content)
-                first_new = turn if first_new is None else min(first_new, turn)
-    ordered = sorted(known.items())
-    state.update(([{"turn": t, "role": r, "content": c} for t, (r, c) in ordered],))
-    if first_new is None:
-        return
-    rows, history = [], []
-    for t, (r, c) in ordered:
-        history.append({"role": r, "content": c})
-        if r == "user" and t >= first_new:
-            rows.append((key[0], t, list(history)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["conv_id", "turn", "messages"])
+
+
+class ConversationTurns(StatefulProcessor):
+    """Keeps a conversation's turns, one state entry each, and emits the user turns whose history changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._turns = handle.getMapState("turns", "turn int", "role string, content string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = set()
+        for pdf in rows:
+            for turn, role, content in zip(pdf["turn"], pdf["role"], pdf["content"]):
+                if not self._turns.containsKey((int(turn),)):
+                    self._turns.updateValue((int(turn),), (role, content))
+                    new.add(int(turn))
+        if not new:
+            return
+        found, history = [], []
+        for (turn,), (role, content) in sorted(self._turns.iterator()):
+            history.append({"role": role, "content": content})
+            if role == "user" and turn >= min(new):
+                found.append((key[0], turn, list(history)))
+        yield pd.DataFrame(found, columns=["conv_id", "turn", "messages"])
+
+    def close(self) -> None:
+        pass
 
 
 def chat_histories(stream: DataFrame) -> DataFrame:
-    """Per conversation state of distinct turns; emits ``conv_id, turn, messages`` for changed user turns.
+    """Emits ``conv_id, turn, messages`` for every user turn whose history changed.
 
-    Turns may arrive late or twice: a repeated turn is ignored, a late one
-    re-emits the user turns after it. State is one conversation's turns.
+    Turns may arrive late or twice: a repeated turn is ignored, a late one re-emits
+    the user turns after it. A new turn adds its own entry to the state; the other
+    turns of the conversation are only read.
     """
     return stream.select("conv_id", F.col("turn").cast("int"), "role", "content").groupBy("conv_id") \
-        .applyInPandasWithState(_update_histories, HISTORY_SCHEMA, TURNS_STATE, "append",
-                                GroupStateTimeout.NoTimeout)
+        .transformWithStateInPandas(ConversationTurns(), HISTORY_SCHEMA, "Append", "None")
 
 
 def run_chat_histories(spark: SparkSession, source: str, schema: str, checkpoint: str, output: str,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Process the turns that arrived under ``source``; returns the finished query."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     builder = chat_histories(stream).writeStream.outputMode("append").foreachBatch(
         lambda df, batch_id: write_batch(df, batch_id, output))
-    _run(builder, checkpoint)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store that keeps single entries
+    try:
+        return _run(builder, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def read_chat_histories(spark: SparkSession, output: str) -> DataFrame:
