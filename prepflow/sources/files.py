@@ -46,10 +46,9 @@ def _strip_scheme(root: str) -> str:
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """Path of a scanned file relative to ``root`` (decoded, without scheme)."""
-    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    """Path of a file, as Spark's binary file source gives it, relative to ``root`` and without scheme."""
     pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*\Q" + _strip_scheme(root) + r"\E/"
-    return F.regexp_replace(decoded, pattern, "")
+    return F.regexp_replace(file_path, pattern, "")
 
 
 def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -66,7 +67,8 @@ def write_mirrored(rows: DataFrame, files: DataFrame, out_root: str, *, csv_colu
     others alone.
 
     Rows are sorted by file and streamed, so a task never holds a whole file,
-    and no file is larger than the one it came from.
+    and no file is larger than the one it came from. A file appears under its name
+    when it is complete; a task that fails or runs twice leaves no partial one.
     """
     columns = list(dict.fromkeys([*csv_columns, *json_columns]))
 
@@ -80,8 +82,7 @@ def write_mirrored(rows: DataFrame, files: DataFrame, out_root: str, *, csv_colu
                         opened.close()
                         full, current = f"{base.rstrip('/')}/{path}", path
                         fs.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                        text = opened.enter_context(
-                            io.TextIOWrapper(fs.open_output_stream(full), encoding="utf-8", newline=""))
+                        text = opened.enter_context(published_text(fs, full))
                         add = (_csv_rows(text, csv_columns) if path.endswith(".csv")
                                else opened.enter_context(_json_rows(text, json_columns)))
                     if place >= 0:
@@ -96,6 +97,19 @@ def write_mirrored(rows: DataFrame, files: DataFrame, out_root: str, *, csv_colu
      .mapInArrow(write, "source_file string").write.format("noop").mode("overwrite").save())
 
 
+@contextmanager
+def published_text(fs: pafs.FileSystem, path: str) -> Iterator[io.TextIOBase]:
+    """A text file that is written under another name and renamed to ``path`` once it is complete."""
+    draft = f"{path}.{uuid.uuid4().hex}.part"
+    try:
+        with io.TextIOWrapper(fs.open_output_stream(draft), encoding="utf-8", newline="") as text:
+            yield text
+    except BaseException:
+        fs.delete_file(draft)
+        raise
+    fs.move(draft, path)
+
+
 def _csv_rows(text: io.TextIOBase, columns: Sequence[str]) -> Callable[[dict], None]:
     writer = csv.writer(text)
     writer.writerow(columns)

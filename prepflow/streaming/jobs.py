@@ -13,13 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from prepflow.sources.files import _filesystem
+
 BATCH_COL = "_batch"
 
+COUNTS = "day date, record_count long"
+SNAPSHOT_EVERY = 20  # micro-batches from one snapshot of the daily counts to the next
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,6 +64,45 @@ def daily_counts(rows: DataFrame, ts_col: str) -> DataFrame:
     return rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("record_count"))
 
 
+def _folders(path: str, prefix: str) -> dict[int, str]:
+    """Complete outputs under ``path`` named ``prefix`` and a batch number."""
+    fs, base = _filesystem(path)
+    found = {}
+    for entry in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        number = entry.base_name.removeprefix(prefix)
+        if entry.base_name.startswith(prefix) and number.isdigit() and \
+                fs.get_file_info(f"{entry.path}/_SUCCESS").type == pafs.FileType.File:
+            found[int(number)] = f"{path.rstrip('/')}/{entry.base_name}"
+    return found
+
+
+def _count_folders(output: str, until: int | None = None) -> list[str]:
+    """The latest snapshot and the batches after it, up to batch ``until``."""
+    within = lambda folders: {n: f for n, f in folders.items() if until is None or n <= until}
+    snapshots, batches = within(_folders(output, "snapshot-")), within(_folders(output, f"{BATCH_COL}="))
+    last = max(snapshots, default=-1)
+    return [*([snapshots[last]] if snapshots else []), *[f for n, f in sorted(batches.items()) if n > last]]
+
+
+def write_counts(counts: DataFrame, batch_id: int, output: str) -> None:
+    """Write a micro-batch's counts; every ``SNAPSHOT_EVERY`` batches also the sums so far, as a snapshot.
+
+    A snapshot counts once it is complete. If the stream stops before that, readers
+    use the one before, and the batch and its snapshot are written again.
+    """
+    write_batch(counts.coalesce(1), batch_id, output)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        spark = counts.sparkSession
+        # The batch's own snapshot may be there from an earlier try; it is not read to write it anew.
+        before = [*_count_folders(output, batch_id - 1), f"{output.rstrip('/')}/{BATCH_COL}={batch_id}"]
+        _summed(spark, before).coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/snapshot-{batch_id}")
+
+
+def _summed(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    rows = spark.read.schema(COUNTS).parquet(*folders) if folders else spark.createDataFrame([], COUNTS)
+    return rows.groupBy("day").agg(F.sum("record_count").alias("record_count"))
+
+
 def run_daily_counts(spark: SparkSession, source: str, schema: str, ts_col: str, checkpoint: str, output: str,
                      max_files_per_trigger: int = 1) -> None:
     """Count Parquet files arriving under ``source``: each micro-batch writes its own days' counts.
@@ -66,13 +111,12 @@ def run_daily_counts(spark: SparkSession, source: str, schema: str, ts_col: str,
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     _run(stream.writeStream.foreachBatch(
-        lambda df, batch_id: write_batch(daily_counts(df, ts_col), batch_id, output)), checkpoint)
+        lambda df, batch_id: write_counts(daily_counts(df, ts_col), batch_id, output)), checkpoint)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Rows per day so far, summed over the micro-batches."""
-    return read_batches(spark, output, "day date, record_count long").groupBy("day").agg(
-        F.sum("record_count").alias("record_count"))
+    """Rows per day so far: the latest snapshot and the few micro-batches after it."""
+    return _summed(spark, _count_folders(output))
 
 
 # --- chat histories ----------------------------------------------------------------------------------

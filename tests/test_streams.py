@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import random
 
+import pytest
+
+from prepflow.sources import sinks
 from prepflow.streaming import jobs
 
 TURNS = "conv_id long, turn int, role string, content string"
@@ -35,3 +40,50 @@ def test_chat_histories_take_late_and_repeated_turns_and_write_single_entries(sp
         progress = arrive([row, turns[0]])
         assert sum(op["numRowsUpdated"] for p in progress for op in p["stateOperators"]) == 1
         assert found() == _histories({*turns, *late[:i]})
+
+
+def test_daily_counts_are_read_from_few_files_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 4)
+    day = lambda i: dt.date(2024, 1, 1 + i % 3)
+    counts = lambda i: spark.createDataFrame([(day(i), i + 1)], jobs.COUNTS)
+    read = lambda: {r.day: r.record_count for r in jobs.read_daily_counts(spark, str(tmp_path)).collect()}
+    want = {}
+    assert read() == want
+    for i in range(14):
+        want[day(i)] = want.get(day(i), 0) + i + 1
+        jobs.write_counts(counts(i), i, str(tmp_path))
+        assert read() == want
+        assert len(jobs.read_daily_counts(spark, str(tmp_path)).inputFiles()) <= 4
+    jobs.write_counts(counts(13), 13, str(tmp_path))  # a replay
+    assert read() == want
+    # The stream stops while it writes the next snapshot, and starts again.
+    want[day(14)] += 15
+    want[day(15)] += 16
+    jobs.write_counts(counts(14), 14, str(tmp_path))
+    jobs.write_counts(counts(15), 15, str(tmp_path))
+    os.remove(f"{tmp_path}/snapshot-15/_SUCCESS")
+    assert read() == want
+    jobs.write_counts(counts(15), 15, str(tmp_path))
+    assert read() == want and len(jobs.read_daily_counts(spark, str(tmp_path)).inputFiles()) == 1
+
+
+def test_landed_files_with_percent_signs_are_cleaned(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, name in enumerate(["a%41.csv", "50%.csv", "plus+ and space.csv"]):
+        (landing / name).write_text(f"id,name\n{i},x\n")
+    jobs.run_landed_cleaning(spark, str(landing), f"{tmp_path}/checkpoint", f"{tmp_path}/out", clean_kwargs={})
+    found = jobs.read_cleaned(spark, f"{tmp_path}/out", "source_file string, id string, name string")
+    assert sorted((r.source_file, r.id) for r in found.collect()) == [
+        ("50%.csv", "1"), ("a%41.csv", "0"), ("plus+ and space.csv", "2")]
+
+
+def test_a_failed_write_leaves_the_file_as_it_was(tmp_path):
+    fs, path = sinks.pafs.LocalFileSystem(), f"{tmp_path}/out.csv"
+    with sinks.published_text(fs, path) as text:
+        text.write("whole")
+        assert not os.path.exists(path)
+    with pytest.raises(RuntimeError), sinks.published_text(fs, path) as text:
+        text.write("cut")
+        raise RuntimeError("the task failed")
+    assert os.listdir(tmp_path) == ["out.csv"] and open(path).read() == "whole"
