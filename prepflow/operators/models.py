@@ -32,25 +32,25 @@ SEED = 42
 FOREST_NODE_MEMORY_MB = 1024
 
 
+# Partitions of a fit's input: one for so many rows, but a few at least.
+FITTING_ROWS = 50_000
+LEAST_PARTITIONS = 8
+
+
 def fitting_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` persisted for an iterative fit, spread over at least one partition per core.
-
-    Forests, boosting and logistic regression make one pass over their input
-    per tree level or iteration, one task per partition. Adaptive execution
-    coalesces a small input into very few partitions, which would leave all
-    but one core idle on every pass; such an input is hash-partitioned on
-    ``keys`` (so the layout does not depend on upstream task order). A large
-    input already has more partitions than cores and is kept as it is.
+    """``df`` persisted for an iterative fit, in a layout that its rows alone decide.
+
+    Forests draw their samples partition by partition, so a refit gives the same
+    model only if the same rows meet in the same order. Rows are dealt by a hash of
+    ``keys``, which are unique, and sorted; the number of partitions follows from the
+    number of rows, not from the cores or from how the input came.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cached.rdd.getNumPartitions() >= cores:
-        return cached
-    spread = cached.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
-    spread.count()
+    partitions = max(LEAST_PARTITIONS, -(-cached.count() // FITTING_ROWS))
+    dealt = cached.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt.count()
     cached.unpersist()
-    return spread
+    return dealt
 
 
 class NotAModelError(ValueError):

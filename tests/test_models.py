@@ -23,7 +23,7 @@ def test_fitting_input_spreads_small_input_and_keeps_every_row(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(50)] + [(3, 3.0)], "row_key long, v double")
     one = df.coalesce(1)
     spread = models.fitting_input(one, ["row_key"])
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() == models.LEAST_PARTITIONS
     assert sorted(spread.collect()) == sorted(df.collect())
 
 
@@ -38,6 +38,18 @@ def test_forest_learns_a_rule_on_held_out_rows(spark):
     assert {r[0] for r in got.select("prediction").distinct().collect()} <= {"low", "mid", "high"}
 
 
+def test_a_refit_is_the_same_however_the_rows_come(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, rng.uniform(0, 9, 2)), str(rng.integers(3))) for i in range(1_500)]
+    df = spark.createDataFrame(rows, "row_key long, x1 double, x2 double, label string")
+    found = []
+    for partitions in (1, 8, 16):
+        train = models.fitting_input(df.repartition(partitions, F.rand(partitions)), ["row_key"])
+        model = models.fit_classifier(train, FEATURES, models.forest_classifier(10))
+        found.append(sorted(map(tuple, models.predict(model, df.withColumn("x1", F.col("x1") + 0.3), ["row_key"]).collect())))
+    assert found[0] == found[1] == found[2]
+
+
 def test_regression_forest_tracks_a_linear_target(spark):
     rng = np.random.default_rng(3)
     x = rng.uniform(0, 10, size=(300, 2))
