@@ -4,16 +4,16 @@ Everything here is DataFrame expressions. Texts are sets of five-word
 shingles; a document is contaminated by an item if it contains at least
 ``threshold`` of the item's shingles, however long the document is.
 
-Search: the items are partitioned by size. An item keeps its smallest shingle
+Search: the items are partitioned by size. An item keeps a few of its shingle
 hashes (its MinHash sketch), and its size says how many it takes so that a
-document with enough of the item cannot, or hardly can, miss all of them.
-Documents' shingles are looked up in these sketches, which gives candidate
-pairs; exact shingle containment then decides.
+document with enough of the item cannot miss all of them. Documents' shingles
+are looked up in these sketches, which gives candidate pairs; exact shingle
+containment then decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepflow.llm.storage import stored
@@ -21,10 +21,6 @@ from prepflow.llm.storage import stored
 WIDTH = 5
 THRESHOLD = 0.8
 
-# Sketch size of large items: a document holding ``THRESHOLD`` of an item
-# misses all of them with probability under (1 - THRESHOLD) ** SKETCH.
-SKETCH = 8
-
 
 def _given(value: Column, then) -> Column:
     """``then(value)`` with ``value`` computed once for each row."""
@@ -41,17 +37,21 @@ def shingles(text: Column, width: int = WIDTH) -> Column:
 
 
 def item_sketches(items: DataFrame, id_col: str, text_col: str, threshold: float = THRESHOLD) -> DataFrame:
-    """``item, shingles, size, sketch`` for each item that has a shingle.
+    """``key, item, size, shingle, sketched``: the distinct shingles of each item that has any.
 
-    At most ``m`` shingles can be missing from a document that contains enough
-    of the item, so ``m + 1`` of them always suffice. That is the sketch of the
-    small size partitions; larger items take ``SKETCH`` hashes.
+    At most ``m`` shingles can be missing from a document that contains enough of the
+    item, so it holds one of any ``m + 1``. That is the sketch's length, by the item's
+    size. It takes the shingles that the fewest items hold, of these the smallest
+    hashes, so that a phrase common to many items leads to none of them.
     """
-    sets = (items.select(F.col(id_col).alias("item"), F.array_sort(F.array_distinct(shingles(F.col(text_col))))
-                         .alias("shingles")).where(F.size("shingles") > 0).distinct()
-            .withColumn("size", F.size("shingles")))
-    missing = F.floor(F.col("size") * (1 - threshold) + 1e-9).cast("int")
-    return sets.withColumn("sketch", F.slice("shingles", 1, F.least(missing + 1, F.lit(SKETCH))))
+    sets = (items.select(F.col(id_col).alias("item"), F.array_distinct(shingles(F.col(text_col))).alias("shingles"))
+            .where(F.size("shingles") > 0).distinct())
+    rows = stored(sets.select(F.xxhash64("item", F.array_sort("shingles")).alias("key"), "item",
+                              F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).distinct(), "items")
+    holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("holders", "shingle"))
+    missing = F.floor(F.col("size") * (1 - threshold) + 1e-9)
+    return rows.join(holders, "shingle").select("key", "item", "size", "shingle", (place <= missing + 1).alias("sketched"))
 
 
 def contaminations(documents: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
@@ -60,18 +60,17 @@ def contaminations(documents: DataFrame, items: DataFrame, text_col: str = "text
 
     Equal texts give one row. Null texts, and documents or items of fewer than
     five words, match nothing. Items that share an id are told apart by text.
+    Of the documents, only shingles that an item holds are shuffled.
     """
-    sketches = stored(item_sketches(items, item_id_col, item_text_col, threshold)
-                      .withColumn("key", F.xxhash64("item", "shingles")), "items")
-    probes = stored(sketches.select("key", F.explode("sketch").alias("shingle")), "probes")
-    texts = documents.select(F.col(text_col).alias("text")).where("text is not null").withColumn("digest", F.md5("text"))
-    met = texts.select("digest", F.explode(shingles(F.col("text"))).alias("shingle")).join(probes, "shingle")
-    candidates = stored(met.select("digest", "key").distinct().join(sketches, "key").groupBy("digest").agg(
-        F.collect_list(F.struct("item", "shingles", "size")).alias("items")), "candidates")
-    shared = F.size(F.array_intersect("held", "found.shingles")) / F.col("found.size")
-    return (texts.join(candidates, "digest").withColumn("held", shingles(F.col("text")))
-            .select("digest", "held", F.explode("items").alias("found"))
-            .select("digest", "found.item", shared.alias("containment"))
+    sketches = stored(item_sketches(items, item_id_col, item_text_col, threshold), "sketches")
+    known = stored(sketches.select("shingle").distinct(), "shingles")
+    texts = documents.select(F.col(text_col).alias("text")).where("text is not null")
+    held = stored(texts.select(F.unhex(F.md5("text")).alias("digest"), F.explode(shingles(F.col("text"))).alias("shingle"))
+                  .join(known, "shingle").distinct(), "held")
+    candidates = held.join(sketches.where("sketched"), "shingle").select("digest", "key").distinct()
+    shared = (candidates.join(sketches, "key").join(held, ["digest", "shingle"])
+              .groupBy("digest", "key", "item", "size").agg(F.count(F.lit(1)).alias("shared")))
+    return (shared.select(F.lower(F.hex("digest")).alias("digest"), "item", (F.col("shared") / F.col("size")).alias("containment"))
             .where(F.col("containment") >= threshold - 1e-9).distinct())
 
 
