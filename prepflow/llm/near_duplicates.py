@@ -144,28 +144,22 @@ def connected(edges: DataFrame) -> DataFrame:
             .select("x.*").where("doc != root").distinct(), "links")
 
 
-def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``links``.
+def _text_classes(named: DataFrame, threshold: float) -> DataFrame:
+    """``digest, first, class_id, links, kept`` of each text in ``named`` (``doc, text, digest``, none null).
 
-    ``class_id`` is the smallest id among the documents that a chain of links
-    or equal texts joins; ``links`` counts the other texts that this one is
-    linked to (copies of a text count once). Ids are integers. Documents with
-    a null text, or a null id, are in no class of several and have no links;
-    texts without words are linked only to equal ones. Rows under one id with
-    one text count as one document.
+    ``first`` is the smallest id with the text, ``class_id`` the smallest in its class;
+    ``kept`` is true for one text of each class, one that has this id.
     """
     length = prefix_length(threshold)
-    spark = documents.sparkSession
 
     @F.pandas_udf("array<bigint>")
     def nodes_of(texts: pd.Series) -> pd.Series:
         return pd.Series([node_keys(t, length) for t in texts], dtype=object)
 
-    docs = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    named = docs.where("doc is not null and text is not null").withColumn("digest", F.md5("text"))
+    # From here on ``doc`` is a number for the text, as different texts may share an id.
     texts = stored(named.select("digest", "doc", nodes_of("text").alias("nodes"))
-                   .groupBy("digest").agg(F.min_by("nodes", "doc").alias("nodes"), F.min("doc").alias("doc")), "texts")
+                   .groupBy("digest").agg(F.min_by("nodes", "doc").alias("nodes"), F.min("doc").alias("first"))
+                   .withColumn("doc", F.xxhash64("digest")), "texts")
 
     # Trie nodes of several texts. Nodes with the same texts say the same: one stays.
     places = texts.select("doc", F.explode("nodes").alias("node"))
@@ -176,7 +170,8 @@ def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     rows = members.agg(F.sum(F.expr("aggregate(places, 0L, (s, p) -> s + ceil(p.n / %d))" % BLOCK))).first()[0] or 0
     groups = max(1, math.ceil(rows / GROUP_ROWS))
 
-    cells = (members.join(texts.select("doc", "digest"), "doc").join(named, ["doc", "digest"])
+    content = named.select(F.col("doc").alias("first"), "digest", "text")
+    cells = (members.join(texts.select("doc", "digest", "first"), "doc").join(content, ["first", "digest"])
              .withColumn("nodes", F.col("places.node")).withColumn("place", F.explode("places"))
              .select("doc", "text", "nodes", "place.node", F.ceil(F.col("place.n") / BLOCK).alias("blocks"))
              .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
@@ -186,20 +181,58 @@ def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
              .withColumn("cell", F.pmod(F.xxhash64("node", "low", "high"), F.lit(groups))))
     linked = stored(cells.groupBy("cell").applyInPandas(lambda rows: _compare(rows, threshold),
                                                         "doc long, root long, links long"), "verified")
-    classes = (texts.select("digest", "doc").join(connected(linked.select("doc", "root")), "doc", "left")
-               .join(linked.groupBy("doc").agg(F.sum("links").alias("links")), "doc", "left")
-               .select("digest", F.coalesce("root", "doc").alias("class_id"), "links"))
-    return (docs.select("doc", F.when(F.col("doc").isNotNull(), F.md5("text")).alias("digest"))
-            .join(classes, "digest", "left")
+    rooted = (texts.select("digest", "first", "doc").join(connected(linked.select("doc", "root")), "doc", "left")
+              .join(linked.groupBy("doc").agg(F.sum("links").alias("links")), "doc", "left"))
+    # Only texts with links are in a class of several.
+    heads = (rooted.where("links is not null").groupBy(F.coalesce("root", "doc").alias("root"))
+             .agg(F.min(F.struct("first", "digest")).alias("head")))
+    headed = rooted.withColumn("root", F.coalesce("root", "doc")).join(heads, "root", "left")
+    return headed.select("digest", "first", F.coalesce("head.first", "first").alias("class_id"),
+                         F.coalesce("links", F.lit(0)).alias("links"),
+                         F.coalesce(F.col("head.digest") == F.col("digest"), F.lit(True)).alias("kept"))
+
+
+def _named(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc, text, digest`` of the rows with an id and a text."""
+    return (documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+            .where("doc is not null and text is not null").withColumn("digest", F.md5("text")))
+
+
+def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      threshold: float = THRESHOLD) -> DataFrame:
+    """One row per document: its id, ``class_id`` and ``links``.
+
+    ``class_id`` is the smallest id among the documents that a chain of links
+    or equal texts joins; ``links`` counts the other texts that this one is
+    linked to (copies of a text count once). Ids are integers. Documents with
+    a null text, or a null id, are in no class of several and have no links;
+    texts without words are linked only to equal ones. Different texts under one
+    id are judged apart.
+    """
+    classes = _text_classes(_named(documents, id_col, text_col), threshold).select("digest", "class_id", "links")
+    docs = documents.select(F.col(id_col).cast("long").alias("doc"), F.md5(text_col).alias("digest"))
+    return (docs.withColumn("digest", F.when(F.col("doc").isNotNull(), F.col("digest"))).join(classes, "digest", "left")
             .select(F.col("doc").alias(id_col), F.coalesce("class_id", "doc").alias("class_id"),
                     F.coalesce("links", F.lit(0)).alias("links")))
 
 
 def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 threshold: float = THRESHOLD) -> DataFrame:
-    """``documents`` without those that are in the class of a document with a smaller id.
+    """``documents`` with one row of each class: one with the smallest id.
 
-    Columns and the remaining rows stay as they are.
+    Columns and the remaining rows stay as they are. Of rows that repeat an id and its
+    text, one stays, whatever their other columns hold. Rows without an id or a text
+    all stay.
     """
-    spare = duplicate_classes(documents, id_col, text_col, threshold).where(F.col(id_col) != F.col("class_id"))
-    return documents.join(stored(spare.select(id_col).distinct(), "spare"), id_col, "left_anti").select(documents.columns)
+    named = _named(documents, id_col, text_col)
+    classes = _text_classes(named, threshold)
+    rows = stored(named.groupBy("doc", "digest").agg(F.count(F.lit(1)).alias("rows")).join(classes, "digest")
+                  .select(F.col("doc").alias("_doc"), F.col("digest").alias("_digest"), "rows",
+                          (F.col("kept") & (F.col("doc") == F.col("first"))).alias("stays")).where("rows > 1 or not stays"), "spare")
+    row = lambda df, marks: (df[id_col].cast("long") == marks["_doc"]) & (F.md5(df[text_col]) == marks["_digest"])
+    left = documents.join(rows, row(documents, rows), "left_anti")
+    repeated = rows.where("stays").select("_doc", "_digest")
+    if repeated.isEmpty():
+        return left
+    again = documents.join(repeated, row(documents, repeated)).dropDuplicates(["_doc", "_digest"])
+    return left.union(again.select(*[documents[c] for c in documents.columns]))

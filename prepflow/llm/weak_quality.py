@@ -10,6 +10,7 @@ by its whole text rather than by the few thresholds.
 
 from __future__ import annotations
 
+import unicodedata
 from math import exp, log
 
 import numpy as np
@@ -32,6 +33,10 @@ HEURISTICS = ("few_different_words", "stuttering", "capitals", "odd_word_ends",
               "few_sentences")
 
 
+# Marks that end sentences, and those within or after them, in the scripts of the world.
+SENTENCE_ENDS = ".!?…।॥。！？｡؟۔።፧။։"
+PAUSES = ",;:\"')]}”’»、，；：」』）،؛፣፤၊"
+
 # Kinds of characters; other signs count as themselves.
 _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE = range(1, 7)
 
@@ -39,11 +44,11 @@ _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE = range(1, 7)
 def _kind(c: str) -> int:
     if c.isspace():
         return _SPACE
-    if c.isalpha():
+    if c.isalpha() or unicodedata.category(c)[0] == "M":  # marks, such as vowel signs, are parts of letters
         return _UPPER if c.isupper() else _LOWER
     if c.isdigit():
         return _DIGIT
-    return _STOP if c in ".!?…" else _PAUSE if c in ",;:\"')]}”’»" else 32 + ord(c)
+    return _STOP if c in SENTENCE_ENDS else _PAUSE if c in PAUSES else 32 + ord(c)
 
 
 # Kinds of the first 65,536 characters; later ones, such as emoji, share one.
