@@ -262,6 +262,18 @@ b AS (SELECT request_id, label, score FROM (SELECT *, row_number() OVER (PARTITI
 SELECT r.request_id, b.label, b.score FROM r LEFT JOIN b USING (request_id)
 """
 
+def question_scores_sql(passages: str, ids: str, question_id: str) -> str:
+    """``r`` with ``question_id, ids, score, rank`` for the questions in ``q`` (``question_id, text``)."""
+    return f"""{_tfidf_sql(passages, ids)},
+qtf AS (SELECT {question_id}, term, count(*) AS tf FROM (SELECT {question_id}, unnest({_tok('text')}) AS term FROM q)
+        GROUP BY ALL),
+qraw AS (SELECT {question_id}, term, tf * idf AS w FROM qtf JOIN idf USING (term)),
+qw AS (SELECT {question_id}, term, w / sqrt(sum(w * w) OVER (PARTITION BY {question_id})) AS weight FROM qraw),
+s AS (SELECT {question_id}, {ids}, sum(qw.weight * wts.weight) AS score
+      FROM qw JOIN wts USING (term) GROUP BY ALL HAVING sum(qw.weight * wts.weight) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY {question_id} ORDER BY round(score, 6) DESC, {ids}) AS rank FROM s)"""
+
+
 KB_ANSWERS_SQL = f"""
 WITH ch AS (SELECT doc_path, CAST(i - 1 AS INTEGER) AS chunk_index,
                    array_to_string(list_slice(w, s + 1, s + 500), ' ') AS text
@@ -269,16 +281,8 @@ WITH ch AS (SELECT doc_path, CAST(i - 1 AS INTEGER) AS chunk_index,
                          generate_subscripts(range(0, greatest(len(w) - 50, 1), 450), 1) AS i
                   FROM (SELECT doc_path, WORDS_CONTENT AS w FROM kb_files WHERE content IS NOT NULL)
                   WHERE len(w) > 0)),
-{_tfidf_sql("SELECT doc_path, chunk_index, text FROM ch", "doc_path, chunk_index")},
 q AS (SELECT request_id, text FROM requests WHERE model_type = 'question-answering' AND text IS NOT NULL),
-qtf AS (SELECT request_id, term, count(*) AS tf FROM (SELECT request_id, unnest({_tok('text')}) AS term FROM q)
-        GROUP BY ALL),
-qraw AS (SELECT request_id, term, tf * idf AS w FROM qtf JOIN idf USING (term)),
-qw AS (SELECT request_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY request_id)) AS weight FROM qraw),
-s AS (SELECT qw.request_id, wts.doc_path, wts.chunk_index, sum(qw.weight * wts.weight) AS score
-      FROM qw JOIN wts USING (term) GROUP BY ALL HAVING sum(qw.weight * wts.weight) > 0),
-r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, doc_path, chunk_index)
-             AS rank FROM s)
+{question_scores_sql("SELECT doc_path, chunk_index, text FROM ch", "doc_path, chunk_index", "request_id")}
 SELECT request_id, CAST(rank AS INTEGER) AS rank, doc_path, chunk_index, score FROM r WHERE rank <= 3
 """
 
