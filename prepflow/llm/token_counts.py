@@ -9,6 +9,7 @@ the word that ends there.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable
 from math import log
 
@@ -25,6 +26,9 @@ UNKNOWN_BYTE = -25.0
 # Trie nodes that one Python worker keeps before it starts afresh.
 MOST_NODES = 250_000
 
+# Longer words share too little to be worth a node for each character.
+LONG_WORD = 1_000
+
 TEXTS_AT_ONCE = 200
 
 
@@ -64,6 +68,7 @@ class PrefixTrie:
             for at in range(1, len(piece)):
                 self.endings.setdefault(piece[at:], None)
             self.endings[piece] = score
+        self.longest = max(map(len, scores), default=1)
         self.most_nodes = most_nodes
         self.clear()
 
@@ -93,14 +98,37 @@ class PrefixTrie:
             path.append(node)
         return pieces[node]
 
+    def count_long(self, word: str) -> int:
+        """As :meth:`insert`, but keeps only as many prefixes as the longest piece can reach back."""
+        recent = deque([(0.0, 0)], maxlen=self.longest)
+        for end, sign in enumerate(word, 1):
+            size = len(sign.encode("utf-8", "replace"))
+            best = (recent[-1][0] + size * UNKNOWN_BYTE, recent[-1][1] - size)
+            for back in range(1, end + 1):
+                own = self.endings.get(word[end - back: end], self)
+                if own is self:
+                    break
+                if own is not None:
+                    best = max(best, (recent[-back][0] + own, recent[-back][1] - 1))
+            recent.append(best)
+        return -recent[-1][1]
+
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; 0 for a null or blank one."""
         if len(self.score) > self.most_nodes:
             self.clear()
         words = [text.split() if text else [] for text in texts]
+        long = []
         for word in sorted(set().union(*words).difference(self.counts)):
-            self.counts[word] = self.insert(SPACE + word)
-        return [sum(map(self.counts.__getitem__, some)) for some in words]
+            if len(word) < LONG_WORD:
+                self.counts[word] = self.insert(SPACE + word)
+            else:
+                self.counts[word] = self.count_long(SPACE + word)
+                long.append(word)
+        found = [sum(map(self.counts.__getitem__, some)) for some in words]
+        for word in long:
+            del self.counts[word]
+        return found
 
 
 # The trie that a Python worker used last, with its scores, so that its tasks share it.
