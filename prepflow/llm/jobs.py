@@ -121,6 +121,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = stored(documents.select("doc_id", "source", words.alias("size")), "sizes")
     weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("place") % len(SOURCE_WEIGHTS))
     targets = source_mixing.source_targets(sizes, "source", "size", weight, MIX_SHARE, MOST_REPEATS)
+    targets = source_mixing.with_seeds(sizes, targets, "source", "size", ["doc_id"])
     taken = source_mixing.with_copies(sizes, targets, "source", ["doc_id"])
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "copies")

@@ -180,9 +180,18 @@ def manifest(leaves: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     them few. Without ``group_cols`` there is one tree, and ``subroot`` is ``root``.
     Nulls in group and order columns are values like others and come first. Rows
     that are equal in the order columns are put in order by their digests. No
-    leaves give no rows. Columns can't be named ``place``, ``size``, ``block``,
-    ``blocks``, ``levels`` or ``leaves``.
+    leaves give no rows. Columns of ``leaves`` with the new names are replaced.
     """
+    # Inside, columns go by number, so that no name clashes.
+    number = {c: f"_{i}" for i, c in enumerate(leaves.columns)}
+    found = _manifest(leaves.toDF(*number.values()), [number[c] for c in group_cols], [number[c] for c in order_cols],
+                      number[leaf_col], fanout, block_leaves)
+    added = ["subroot", "root", "proof"]
+    return found.select(*[F.col(n).alias(c) for c, n in number.items() if c not in added], *added)
+
+
+def _manifest(leaves: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], leaf_col: str, fanout: int,
+              block_leaves: int) -> DataFrame:
     groups = list(group_cols)
     capacity = fanout
     while capacity * fanout <= block_leaves:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from prepflow.llm.storage import stored
 
+# Seeds that are tried for each source.
+SEEDS = 16
+
 
 def source_targets(records: DataFrame, source_col: str, size_col: str, weight: Column, share: float,
                    most: float) -> DataFrame:
@@ -45,27 +48,50 @@ def source_targets(records: DataFrame, source_col: str, size_col: str, weight: C
             .select("source", "place", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
 
-def _draw(keys: Sequence[str], seed: int) -> Column:
-    """A number from 0 up to 1 that the key columns and the seed decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11).cast("double") / float(1 << 53)
+def _copies(keys: Sequence[str], seed: Column) -> Column:
+    """Times that a record is taken: the whole part of its source's rate, and once more with the rest as probability."""
+    rate = F.when(F.col("_size") > 0, F.col("_target") / F.col("_size")).otherwise(0.0)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, *keys), 11).cast("double") / float(1 << 53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
 
+def _joined(records: DataFrame, targets: DataFrame, source_col: str) -> DataFrame:
+    """``records`` with ``_source, _size, _target`` and, if ``targets`` has seeds, ``_seed``."""
+    rates = targets.drop("place").withColumnsRenamed(
+        {"source": "_source", "source_size": "_size", "target": "_target", "seed": "_seed"})
+    # Stored, the table's true size is known: a small one is broadcast, and else the join may split a hot source.
+    rates = stored(rates, "targets")
+    return records.join(rates, records[source_col].eqNullSafe(rates["_source"]))
 
-def with_copies(records: DataFrame, targets: DataFrame, source_col: str, key_cols: Sequence[str], seed: int = 0) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, the times that the mix takes a record.
 
-    Rows that are equal in ``key_cols`` share their draw. Nulls in these columns
-    are values like others.
+def with_seeds(records: DataFrame, targets: DataFrame, source_col: str, size_col: str, key_cols: Sequence[str],
+               first: int = 0, tries: int = SEEDS) -> DataFrame:
+    """``targets`` with the ``seed`` of each source's draws.
+
+    A source of few or very unequal records may miss its target by far with any one
+    seed. Of ``tries`` seeds from ``first`` on, it gets the one that comes nearest; all are
+    tried in one pass.
     """
-    # Stored, the table's true size is known: a small one is broadcast, and else the join may split a hot source.
-    rates = stored(targets.select(F.col("source").alias("_source"), "source_size", "target"), "targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    once_more = _draw(key_cols, seed) < rate - F.floor(rate)
-    return (records.join(rates, records[source_col].eqNullSafe(rates["_source"])).drop("_source")
-            .withColumn("copies", F.floor(rate) + once_more.cast("long")))
+    size = F.coalesce(F.col(size_col), F.lit(0))
+    off = lambda seed: F.abs(F.sum(size * _copies(key_cols, F.lit(seed))) - F.max("_target"))
+    tried = F.array(*[F.struct(off(seed).alias("off"), F.lit(seed).alias("seed")) for seed in range(first, first + tries)])
+    best = (_joined(records, targets, source_col).groupBy("_source").agg(F.array_min(tried)["seed"].alias("seed")))
+    return targets.join(best, targets["source"].eqNullSafe(best["_source"])).drop("_source")
+
+
+def with_copies(records: DataFrame, targets: DataFrame, source_col: str, key_cols: Sequence[str]) -> DataFrame:
+    """``records`` with ``source_size``, ``target`` and ``copies``, the times that the mix takes a record.
+
+    ``targets`` has a ``seed`` for each source. Rows that are equal in ``key_cols`` share
+    their draw. Nulls in these columns are values like others. Columns of ``records``
+    with the new names are replaced.
+    """
+    new = {"source_size": F.col("_size"), "target": F.col("_target"), "copies": _copies(key_cols, F.col("_seed"))}
+    return _joined(records, targets, source_col).withColumns(new).drop("_source", "_size", "_target", "_seed")
 
 
-def mixed(records: DataFrame, targets: DataFrame, source_col: str, key_cols: Sequence[str], seed: int = 0) -> DataFrame:
+def mixed(records: DataFrame, targets: DataFrame, source_col: str, key_cols: Sequence[str]) -> DataFrame:
     """The mix itself: every record as many times as it is taken, numbered by ``copy`` from 0."""
-    taken = with_copies(records, targets, source_col, key_cols, seed).where("copies > 0")
-    return (taken.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-            .select(*[records[c] for c in records.columns], "copy"))
+    taken = _joined(records, targets, source_col).withColumn("_copies", _copies(key_cols, F.col("_seed"))).where("_copies > 0")
+    return (taken.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+            .select(*[c for c in records.columns if c != "copy"], "copy"))

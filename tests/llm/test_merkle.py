@@ -70,6 +70,15 @@ def test_only_the_true_record_leads_to_the_root(spark):
     assert {r.id: r.leaf for r in folds}[3] == sha("1:3-") and {r.id: r.leaf for r in folds}[12] == sha("2:127:text 12")
 
 
+def test_columns_may_have_any_names(spark):
+    rows = [(i, "a", sha(str(i)), i, i, i, "old") for i in range(12)]
+    leaves = spark.createDataFrame(rows, "place long, block string, leaf string, size long, levels long, _1 long, root string")
+    found = merkle.manifest(leaves, ["block"], ["place"]).collect()
+    assert {(r.place, r.size, r["_1"]) for r in found} == {(i, i, i) for i in range(12)}
+    assert {(r.place, r.block, r.leaf, r.subroot, r.root, tuple((s.left, s.right) for s in r.proof)) for r in found} == \
+        expected([r[:3] for r in rows], 3)
+
+
 def test_one_leaf_and_none(spark):
     one = spark.createDataFrame([(1, "a", "00")], "id long, source string, leaf string")
     row = merkle.manifest(one, ["source"], ["id"]).first()

@@ -45,25 +45,38 @@ def test_targets_equal_resharing_in_rounds(spark, share, most):
 def test_the_mix_comes_near_its_targets_and_repeats_itself(spark):
     records = spark.range(30_000).select(
         "id", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50 == 1, None).otherwise(F.concat(F.lit("s"), F.col("id") % 7))
-        .alias("source"), (F.col("id") % 90 + 1).alias("size"), F.lit("x").alias("copies_of"))
+        .alias("source"), (F.col("id") % 90 + 1).alias("size"), F.lit("x").alias("target"), F.lit("y").alias("seed"))
     targets = targets_of(records)
-    mix = source_mixing.mixed(records, targets, "source", ["id"])
+    seeded = source_mixing.with_seeds(records, targets, "source", "size", ["id"])
+    mix = source_mixing.mixed(records, seeded, "source", ["id"])
     taken = {r.source: r.n for r in mix.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     want = {r.source: r.target for r in targets.collect()}
     assert mix.columns == [*records.columns, "copy"]
-    assert taken == pytest.approx(want, rel=0.06)
+    assert taken == pytest.approx(want, rel=0.01)
     assert mix.groupBy("id").count().agg(F.max("count")).first()[0] == 2
-    again = source_mixing.mixed(records.repartition(13), targets, "source", ["id"])
+    shuffled = records.repartition(13)
+    again = source_mixing.mixed(shuffled, source_mixing.with_seeds(shuffled, targets, "source", "size", ["id"]), "source", ["id"])
     assert mix.exceptAll(again).count() == 0 and again.count() == mix.count()
-    other = source_mixing.mixed(records, targets, "source", ["id"], seed=1)
-    assert other.exceptAll(mix).count() > 0
+    other = source_mixing.with_seeds(records, targets, "source", "size", ["id"], first=100)
+    assert source_mixing.mixed(records, other, "source", ["id"]).exceptAll(mix).count() > 0
+
+
+def test_small_sources_of_unequal_records_come_near_their_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, f"s{i % 12}", int(rng.lognormvariate(5, 1.2)) + 1) for i in range(600)]
+    records = spark.createDataFrame(rows, "id long, source string, size long")
+    targets = source_mixing.with_seeds(records, targets_of(records), "source", "size", ["id"])
+    taken = source_mixing.with_copies(records, targets, "source", ["id"]).groupBy("source", "target").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert all(abs(r.taken / r.target - 1) < 0.05 for r in taken)
 
 
 def test_nothing_to_mix(spark):
     none = spark.createDataFrame([], "source string, size long, id long")
     targets = targets_of(none)
-    assert targets.count() == 0 and source_mixing.mixed(none, targets, "source", ["id"]).count() == 0
+    seeded = lambda records: source_mixing.with_seeds(records, targets_of(records), "source", "size", ["id"])
+    assert targets.count() == 0 and source_mixing.mixed(none, seeded(none), "source", ["id"]).count() == 0
     empty = spark.createDataFrame([("a", None, 1), (None, 0, None)], "source string, size long, id long")
     targets = targets_of(empty)
     assert [r.target for r in targets.collect()] == [0.0, 0.0]
-    assert source_mixing.mixed(empty, targets, "source", ["id"]).count() == 0
+    assert source_mixing.mixed(empty, seeded(empty), "source", ["id"]).count() == 0
