@@ -4,9 +4,10 @@ Pages with a known outcome (good or bad) tell how far their host can be
 trusted. Few hosts have many such pages, so a host's rate is shrunk towards
 that of its registered domain, the domain's towards its suffix, and the
 suffix's towards all pages: each level is the beta prior of the next, and the
-data say how strong each prior is. A host without such pages has the rate of the
-nearest level that has some. A host is blocked if even the upper bound of its
-posterior rate of good pages is low.
+data say how much the members of a level differ. Every page counts once: what a
+domain tells about a host comes from its other hosts only, and so on upwards. A
+host is blocked if even the upper bound of its posterior rate of good pages is
+low.
 """
 
 from __future__ import annotations
@@ -16,16 +17,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepflow.llm.storage import stored
+
 # A host is blocked if its rate of good pages is below this with the certainty
 # of BOUND standard deviations.
 LEAST_GOOD = 0.5
 BOUND = 2.0
 
-# Public suffixes of two labels; any other suffix is the last label.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp",
-                 "or.jp", "com.br", "com.cn", "com.mx", "com.ar", "com.tr", "co.in", "co.kr", "co.za", "com.tw")
+# Public suffixes of two labels, such as co.uk and com.au; any other suffix is the last label.
+LONG_SUFFIX = r"^(?:ac|co|com|edu|go|gob|gov|ne|net|or|org)\.[a-z]{2}$"
+
+# Correlation of two pages of one member that is assumed where few members can tell, and its limits.
+USUAL_LIKENESS = 0.1
+LEAST_LIKENESS, MOST_LIKENESS = 0.0001, 0.5
 
-_LEVELS = ("all", "suffix", "domain", "host")
+# Rates stay this far from 0 and 1, where a beta prior would have no variance.
+ALMOST = 1e-9
 
 
 def url_host(url: Column) -> Column:
@@ -39,51 +46,86 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _levels(host: Column) -> dict[str, Column]:
+def _suffix_and_domain(host: Column, long_suffix: str) -> tuple[Column, Column]:
     labels = F.split(host, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    long = last(2).isin(*LONG_SUFFIXES)
-    return {"all": F.lit(""), "suffix": F.when(long, last(2)).otherwise(last(1)),
-            "domain": F.when(long, last(3)).otherwise(last(2)), "host": host}
+    long = last(2).rlike(long_suffix)
+    return F.when(long, last(2)).otherwise(last(1)), F.when(long, last(3)).otherwise(last(2))
+
+
+def _likeness(members: DataFrame, parent: str | None) -> float:
+    """Correlation of two pages of one member, beyond what its parent's rate explains.
+
+    ``members`` have ``n`` pages, ``k`` of them good. Two pages of one member are
+    both good more often than two pages of different members of a parent; the
+    ratio of that excess to the variance of a single page is the correlation.
+    """
+    n, k = F.col("n"), F.col("k")
+    sums = (members.where("n >= 2").groupBy(*[parent] if parent else [])
+            .agg(F.count("*").alias("m"), F.sum(k / n).alias("x"), F.sum(F.pow(k / n, 2)).alias("xx"),
+                 F.sum(k * F.greatest(k - 1, F.lit(0)) / (n * (n - 1))).alias("same")).where("m >= 2"))
+    m = F.col("m")
+    different = (F.pow("x", 2) - F.col("xx")) / (m * (m - 1))
+    found = sums.agg(F.sum((m - 1) * (F.col("same") / m - different)), F.sum((m - 1) * (F.col("x") / m - different))).first()
+    # The usual value counts as much as one pair of members with a rate of one half.
+    likeness = ((found[0] or 0.0) + 0.25 * USUAL_LIKENESS) / ((found[1] or 0.0) + 0.25)
+    return min(MOST_LIKENESS, max(LEAST_LIKENESS, likeness))
+
+
+def _weighted(count: str, likeness: float) -> Column:
+    """Pages of a member as its parent counts them: many pages of one member tell little more than a few."""
+    return F.col(count) / (1 + F.greatest(F.col("n") - 1, F.lit(0)) * likeness)
 
 
-def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str = "good") -> DataFrame:
+def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str = "good",
+                    long_suffix: str = LONG_SUFFIX) -> DataFrame:
     """``host, pages, rate, low, high``: posterior rate of good pages and its bounds.
 
     ``good_col`` is a boolean. Rows with a null host say nothing; a null outcome
     only names a host to judge, by its domain, suffix or all pages if it has no
-    outcome at all. A level's prior counts as many pages as explain how much its
-    members differ beyond chance (method of moments), between 1 and 10,000. The
-    bounds are ``BOUND`` standard deviations of the beta posterior; without own
-    pages, the doubt about the parent's rate is added.
+    outcome at all. A member's prior has the mean of its parent's posterior; its
+    variance adds the doubt about the parent to how much members differ. The
+    bounds are ``BOUND`` standard deviations of the beta posterior. Suffixes of
+    two labels are those that ``long_suffix`` matches.
     """
-    named = _levels(F.col("host"))
-    counts = (outcomes.select(F.col(host_col).alias("host"), F.col(good_col).cast("long").alias("good"))
-              .where("host is not null")
-              .groupBy("host").agg(F.count("good").alias("n_host"), F.coalesce(F.sum("good"), F.lit(0)).alias("k_host"))
-              .select("host", *[named[x].alias(x) for x in _LEVELS[:-1]], "n_host", "k_host"))
-    for level in _LEVELS[:-1]:
-        sums = counts.groupBy(level).agg(F.sum("n_host").alias(f"n_{level}"), F.sum("k_host").alias(f"k_{level}"))
-        counts = counts.join(sums, level)
-    # A level's rate, smoothed by its parent's; the root's prior is one good and one bad page.
-    rate = (F.col("k_all") + 1) / (F.col("n_all") + 2)
-    counts = counts.withColumn("variance", rate * (1 - rate) / (F.col("n_all") + 3))
-    for parent, level in zip(_LEVELS, _LEVELS[1:]):
-        n, k = F.col(f"n_{level}"), F.col(f"k_{level}")
-        counts = counts.withColumn("prior", rate)
-        excess = F.pow(k - n * F.col("prior"), 2) / (n * F.col("prior") * (1 - F.col("prior"))) - 1
-        alike = (counts.where(n > 0).select(level, excess.alias("x"), (n - 1).alias("m")).distinct()
-                 .agg(F.sum("x"), F.sum("m")).first())
-        share = (alike[0] or 0.0) / (alike[1] or 1)
-        strength = min(10_000.0, max(1.0, 1 / share - 1)) if share > 0 else 10_000.0
-        rate = (k + strength * F.col("prior")) / (n + strength)
-        inherited = F.when(n == 0, F.col("variance") * (strength / (strength + 1))).otherwise(0.0)
-        counts = counts.withColumn("rate", rate)
-        rate = F.col("rate")
-        counts = counts.withColumn("variance", rate * (1 - rate) / (n + strength + 1) + inherited)
+    suffix, domain = _suffix_and_domain(F.col("host"), long_suffix)
+    hosts = stored(outcomes.select(F.col(host_col).alias("host"), F.col(good_col).cast("long").alias("good"))
+                   .where("host is not null")
+                   .groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
+                   .select("host", suffix.alias("suffix"), domain.alias("domain"), "n", "k"), "hosts")
+
+    def counted(members: DataFrame, likeness: float, *keys: str) -> DataFrame:
+        return members.groupBy(*keys).agg(*[F.sum(_weighted(c, likeness)).alias(c) for c in ("n", "k")])
+
+    of_host = _likeness(hosts, "domain")
+    domains = stored(counted(hosts, of_host, "suffix", "domain"), "domains")
+    of_domain = _likeness(domains, "suffix")
+    suffixes = stored(counted(domains, of_domain, "suffix"), "suffixes")
+    of_suffix = _likeness(suffixes, None)
+    n_all, k_all = (x or 0.0 for x in counted(suffixes, of_suffix).first())
+
+    named = lambda df, level: df.withColumnsRenamed({"n": f"n_{level}", "k": f"k_{level}"})
+    inside = lambda df, likeness, level: df.select("*", *[_weighted(c, likeness).alias(f"{c}_in_{level}") for c in ("n", "k")])
+    tops = named(inside(suffixes, of_suffix, "all"), "suffix")
+    middles = named(inside(domains, of_domain, "suffix"), "domain").join(tops, "suffix")
+    rows = named(inside(hosts, of_host, "domain"), "host").drop("suffix").join(middles, "domain")
+
+    # All pages of other suffixes, after one good and one bad page.
+    rest = lambda total, own: F.greatest(total - F.col(own), F.lit(0.0))
+    n = rest(F.lit(n_all), "n_in_all") + 2
+    rows = rows.withColumn("rate", (F.least(rest(F.lit(k_all), "k_in_all"), n - 2) + 1) / n)
+    rows = rows.withColumn("variance", F.col("rate") * (1 - F.col("rate")) / (n + 1))
+    for level, below, likeness in (("suffix", "domain", of_suffix), ("domain", "host", of_domain), ("host", None, of_host)):
+        n = rest(F.col(f"n_{level}"), f"n_in_{level}") if below else F.col("n_host")
+        k = F.least(rest(F.col(f"k_{level}"), f"k_in_{level}"), n) if below else F.col("k_host")
+        single = F.col("rate") * (1 - F.col("rate"))
+        prior = single / (F.col("variance") + (single - F.col("variance")) * likeness) - 1
+        rate = (k + F.col("prior") * F.col("rate")) / (n + F.col("prior"))
+        rows = rows.withColumn("prior", prior).withColumn("rate", F.greatest(F.lit(ALMOST), F.least(F.lit(1 - ALMOST), rate)))
+        rows = rows.withColumn("variance", F.col("rate") * (1 - F.col("rate")) / (n + F.col("prior") + 1))
     spread = BOUND * F.sqrt("variance")
-    return counts.select("host", F.col("n_host").alias("pages"), "rate", F.greatest(F.col("rate") - spread, F.lit(0.0)).alias("low"),
-                         F.least(F.col("rate") + spread, F.lit(1.0)).alias("high"))
+    return rows.select("host", F.col("n_host").alias("pages"), "rate", F.greatest(F.col("rate") - spread, F.lit(0.0)).alias("low"),
+                       F.least(F.col("rate") + spread, F.lit(1.0)).alias("high"))
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:

@@ -272,3 +272,19 @@ def test_hosts_without_outcomes_are_judged_by_their_domain_or_suffix(spark):
     named = seen.union(spark.createDataFrame([(h, None) for h in hosts], seen.schema))
     after = {r.host: r.high for r in url_reputation.host_reputation(named).collect()}
     assert {h: after[h] for h in before} == pytest.approx(before)
+
+
+def test_one_bad_page_blocks_no_host(spark):
+    # Each site is good or bad as a whole; four of five are good.
+    sites = [(f"www.site{i}.com", i % 5 > 0) for i in range(300) for _ in range(3)]
+    seen = sites + [("new.com", False)] + [("awful.com", False)] * 12 + [("shop.co.uk", True)] * 9 + [("bad.co.uk", False)] * 9
+    found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(seen, "host string, good boolean")).collect()}
+    assert found["new.com"].high > 0.5 > found["new.com"].low and found["awful.com"].high < 0.5
+    assert found["www.site0.com"].rate < 0.4 and found["www.site1.com"].rate > 0.85
+    assert found["bad.co.uk"].high < 0.5 < found["shop.co.uk"].low
+
+
+def test_a_domain_with_one_host_adds_no_second_count(spark):
+    seen = [(f"{host}site{i}.com", i % 3 > 0) for i in range(60) for _ in range(4) for host in ("www.",)]
+    rates = {r.host: r.rate for r in url_reputation.host_reputation(spark.createDataFrame(seen, "host string, good boolean")).collect()}
+    assert 0.05 < rates["www.site0.com"] < 0.3 and 0.8 < rates["www.site1.com"] < 0.97
