@@ -226,10 +226,28 @@ def test_replies_link_to_what_they_quote(spark):
     found = quotations.link_replies(spark.createDataFrame(rows, "thread string, n int, text string"), "thread", "n").collect()
     got = {r.message: (r.parent, r.thread, r.text) for r in found}
     assert got == {1: (None, 1, rows[0][2]), 2: (1, 1, "Yes."), 3: (None, 3, rows[2][2]), 4: (2, 1, "Good.\n\nBye."),
-                   5: (None, 5, "What?"), 6: (None, 6, "Other conversation"), 7: (None, 7, None), None: (None, None, ""),
+                   5: (None, 5, rows[4][2]), 6: (None, 6, rows[5][2]), 7: (None, 7, None), None: (None, None, ""),
                    8: (3, 3, "")}
 
 
+def test_only_quotes_of_earlier_messages_leave_a_text(spark):
+    # Made-up thread with code and a mail from elsewhere.
+    code = "  def f(x):\n      return x\n\n>>> print(f(1))\n1\n"
+    rows = [("t", 1, code), ("t", 2, "> def f(x):\n>     return x\n\n    return  x + 1\n\n> From elsewhere\n\nSo?"),
+            ("t", 3, "First.\n\n> So?\n\n\tThen\r\nlast.\n\n> > def f(x): return x"), ("t", 4, "A new matter"), ("t", 5, "> first.\nYes")]
+    found = quotations.link_replies(spark.createDataFrame(rows, "thread string, n int, text string"), "thread", "n").collect()
+    assert {r.message: (r.parent, r.thread, r.place, r.text) for r in found} == {
+        1: (None, 1, 0, code), 2: (1, 1, 1, "    return  x + 1\n\n> From elsewhere\n\nSo?"),
+        3: (2, 1, 2, "First.\n\n\tThen\r\nlast."), 4: (None, 4, 0, "A new matter"), 5: (3, 1, 3, "Yes")}
+
+
+def test_places_in_long_threads_have_no_gaps(spark):
+    # Made-up chat in which everybody answers the first message.
+    rows = [("t", 0, "Who comes?")] + [("t", 7 * i, f"> Who comes?\nPerson {i}") for i in range(1, 900)]
+    found = quotations.link_replies(spark.createDataFrame(rows, "thread string, n int, text string"), "thread", "n").collect()
+    assert [(r.thread, r.place) for r in sorted(found, key=lambda r: r.message)] == [(0, i) for i in range(900)]
+
+
 def test_replies_link_to_the_latest_of_repeated_messages(spark):
     # Made-up chat.
     rows = [("t", 1, "Thanks"), ("t", 2, "And the keys?"), ("t", 3, "thanks"), ("t", 4, "> Thanks\nWelcome."),
