@@ -60,18 +60,22 @@ def merge_signups(store: KeyedStore, signups: DataFrame) -> DataFrame:
     return accounts(store)
 
 
-def cleaned_signups(landed: DataFrame) -> DataFrame:
-    """Landed sign-up lines after the cleaning steps, with the place and arrival of the line that stays.
+def as_read(landed: DataFrame) -> DataFrame:
+    """Landed sign-up lines with the values that their files hold.
 
     A cell of a CSV file is never null, as files can't tell null from empty; their
     header lacks the referral.
     """
     csv = F.col("source_file").endswith(".csv")
-    as_read = landed.withColumns({c: F.when(csv, F.coalesce(c, F.lit(""))).otherwise(F.col(c))
-                                  for c in ("id", "name", "email", "signup_date", "amount")}
-                                 | {"referral": F.when(~csv, F.col("referral"))})
-    return cleaning.clean(as_read, rename="signup_date=joined_on", date_fields=["joined_on"], required=["id", "email"],
-                          data_cols=DATA_COLUMNS)
+    return landed.withColumns({c: F.when(csv, F.coalesce(c, F.lit(""))).otherwise(F.col(c))
+                               for c in ("id", "name", "email", "signup_date", "amount")}
+                              | {"referral": F.when(~csv, F.col("referral"))})
+
+
+def cleaned_signups(landed: DataFrame) -> DataFrame:
+    """Landed sign-up lines after the cleaning steps, with the place and arrival of the line that stays."""
+    return cleaning.clean(as_read(landed), rename="signup_date=joined_on", date_fields=["joined_on"],
+                          required=["id", "email"], data_cols=DATA_COLUMNS)
 
 
 def signup_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
