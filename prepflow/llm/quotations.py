@@ -129,9 +129,9 @@ def link_replies(messages: DataFrame, conversation_col: str, order_col: str, tex
     """
     cut = messages.select(F.col(conversation_col).alias("conversation"), F.col(order_col).cast("long").alias("message"),
                           F.col(text_col).alias("whole"), *[F.col(c).alias(f"kept_{c}") for c in keep])
-    each = (cut.where("conversation is not null and message is not null")
-            .select("conversation", "message", F.explode(passages(F.col("whole"))).alias("p")).where("p.body != ''")
-            .select("conversation", "message", "p.level", digest(F.col("p.body")).alias("digest")))
+    each = stored(cut.where("conversation is not null and message is not null")
+                  .select("conversation", "message", F.explode(passages(F.col("whole"))).alias("p")).where("p.body != ''")
+                  .select("conversation", "message", "p.level", digest(F.col("p.body")).alias("digest")), "passages")
     links = stored(_sources(each).groupBy("conversation", "message").agg(
         F.max(F.struct(-F.col("level"), "source"))["source"].alias("parent"), F.collect_set("digest").alias("quoted")), "links")
     threads = _places(_threads(links.drop("quoted"))).join(links.drop("parent"), ["conversation", "message"])
