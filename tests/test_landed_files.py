@@ -7,7 +7,8 @@ import json
 import pytest
 
 from prepflow.plans.etl import run_etl
-from prepflow.sources.files import discover_files, readable_documents, scan_documents, scan_landed
+from prepflow.operators.cleaning import dedupe_rows
+from prepflow.sources.files import discover_files, parse_files, readable_documents, scan_documents, scan_landed
 from prepflow.sources.sinks import read_mirrored
 
 
@@ -82,3 +83,24 @@ def test_documents_are_read_whole(spark, tmp_path):
     docs = scan_documents(spark, root)
     assert rows(docs, "path", "text") == [("_a.md", " one\r\ntwo "), ("b/c.html", "x"), ("d.txt", " \n"), ("f.md", None)]
     assert readable_documents(docs).count() == 2
+
+
+def test_long_files_are_read_whole_or_not_at_all(spark, tmp_path):
+    lines = "".join(f"{i},x,{i % 7}\n" for i in range(12_000))
+    root = put(tmp_path, {"long.csv": "a,b,a\n" + lines, "open.csv": "a,b,a\n" + lines + '"never closed\n'})
+    scan = scan_landed(spark, root)
+    assert rows(scan.bad_files, "source_file") == [("open.csv",)]
+    assert rows(scan.rows.groupBy("source_file", "a", "b").count(), "source_file", "a", "b", "count") == [
+        ("long.csv", str(i), "x", 12_000 // 7 + (i < 12_000 % 7)) for i in range(7)]
+    scan.release()
+
+
+def test_columns_are_found_from_one_record_of_a_kind_and_copies_without_sorting(spark, tmp_path):
+    root = put(tmp_path, {"x.csv": "a\n" + "1\n" * 50, "y.json": json.dumps([{"a": 1}, {"b": 1}] * 50)})
+    parsed = parse_files(root, discover_files(spark, root))
+    assert rows(parsed.where("names is not null"), "source_file", "_pos", "names") == [
+        ("x.csv", -1, ["a"]), ("y.json", 0, ["a"]), ("y.json", 1, ["b"])]
+    lines = spark.createDataFrame([("f", 2, "v"), ("f", 1, "v"), ("g", 3, None)], "source_file string, line_no int, v string")
+    found = dedupe_rows(lines, ["v"])
+    assert rows(found, *lines.columns) == [("f", 1, "v"), ("g", 3, None)]
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
