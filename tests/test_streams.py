@@ -87,3 +87,14 @@ def test_a_failed_write_leaves_the_file_as_it_was(tmp_path):
         text.write("cut")
         raise RuntimeError("the task failed")
     assert os.listdir(tmp_path) == ["out.csv"] and open(path).read() == "whole"
+
+
+def test_a_few_landed_files_are_cleaned_by_a_few_tasks(spark, tmp_path):
+    for i in range(4):
+        (tmp_path / f"in/{i}.csv").parent.mkdir(exist_ok=True)
+        (tmp_path / f"in/{i}.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(200)))
+    jobs.run_landed_cleaning(spark, str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out"), clean_kwargs={},
+                             max_files_per_trigger=2)
+    batches = sorted((tmp_path / "out").glob("_batch=*"))
+    assert len(batches) == 2 and all(len(list(b.glob("part-*"))) <= 2 for b in batches)
+    assert jobs.read_cleaned(spark, str(tmp_path / "out"), "source_file string, id string").distinct().count() == 800
