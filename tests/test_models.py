@@ -27,6 +27,10 @@ def test_fitting_input_spreads_small_input_and_keeps_every_row(spark):
     assert sorted(spread.collect()) == sorted(df.collect())
 
 
+def test_more_rows_make_larger_partitions_before_more_of_them():
+    assert [models.fitting_partitions(n) for n in (0, 30_000, 600_000, 3_000_000, 18_000_000)] == [8, 8, 12, 24, 36]
+
+
 def test_forest_learns_a_rule_on_held_out_rows(spark):
     df, _, _ = _rows(spark)
     train = models.fitting_input(df.where(F.col("row_key") % 5 != 0), ["row_key"])
