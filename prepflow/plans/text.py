@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from prepflow.functions.text import has_extension, is_blank, tokens
 from prepflow.operators import chunking, retrieval
 from prepflow.operators import text_models as tm
-from prepflow.session import read_table
+from prepflow.session import read_table, saved
 
 
 def _requests(spark: SparkSession, tables_dir: str, model_type: str) -> DataFrame:
@@ -137,10 +137,10 @@ def kb_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kb_answers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The three knowledge-base passages most similar to each question."""
     kb = read_table(spark, tables_dir, "kb_files").where(F.col("content").isNotNull())
-    passages = chunking.chunk_text(kb.select("doc_path", "content"), "content", keep=["doc_path"])
+    passages = saved(chunking.chunk_text(kb.select("doc_path", "content"), "content", keep=["doc_path"]), "passages")
     weights, idf = tm.tfidf(passages, ["doc_path", "chunk_index"], "text")
     questions = _requests(spark, tables_dir, "question-answering").where(F.col("text").isNotNull())
-    q_w = tm.weigh_with(questions.select("request_id", "text"), ["request_id"], idf, "text")
+    q_w = tm.weigh_with(questions.select("request_id", "text"), ["request_id"], saved(idf, "idf"), "text")
     index = retrieval.index_passages(weights, ["doc_path", "chunk_index"])
     return retrieval.most_similar(q_w, index, "request_id", k)
 
